@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 # Zone of the study clock for snapshot features.
 DEFAULT_LOCAL_ZONE = "America/New_York"
 
-_EPOCH_NTZ = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+def _epoch_ntz() -> Column:
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def millis_to_utc(millis: Column) -> Column:
@@ -23,7 +25,7 @@ def millis_to_utc(millis: Column) -> Column:
 
 def millis_to_utc_clock(millis: Column) -> Column:
     """Epoch milliseconds -> UTC wall-clock time as TIMESTAMP_NTZ."""
-    return F.timestamp_add("MILLISECOND", millis.cast("bigint"), _EPOCH_NTZ)
+    return F.timestamp_add("MILLISECOND", millis.cast("bigint"), _epoch_ntz())
 
 
 def to_local_time(millis: Column, zone: str = DEFAULT_LOCAL_ZONE) -> Column:

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wayline.functions.codes import ALERT_SUBTYPES, ALERT_TYPES
 from wayline.operators import alerts as A
 from wayline.operators.geo import points_in_rings, region_rings
 from wayline.sinks.files import write_duplicates_report, write_json_lines, write_study_file
@@ -184,3 +185,272 @@ def run_alert_study(lines: DataFrame, out_dir: str,
 def write_duplicates(lines: DataFrame, path: str) -> None:
     """Write the in-file duplicates report for a capture DataFrame."""
     write_duplicates_report(A.duplicates_report(A.in_file_duplicates(lines)), path)
+
+
+# ---------------------------------------------------------------- reference SQL
+#
+# DuckDB statements over the raw tables (registered as views under their
+# names) that state what the queries above return.  The tests compare both.
+
+def _sql_code_case(expr: str, mapping: dict) -> str:
+    whens = " ".join(f"WHEN '{k}' THEN {v}" for k, v in mapping.items())
+    return f"CAST(CASE upper({expr}) {whens} ELSE 0 END AS SMALLINT)"
+
+
+def _sql_window(millis: str, first: int, last: int) -> str:
+    return f"({millis} >= {first * 1000} AND {millis} < {last * 1000})"
+
+
+_SQL_STRIP = "trim(line, chr(32) || chr(9) || chr(13) || chr(10))"
+_SQL_PATTERN = r"(.*)(?P<pubMillis>\d{13})}$"
+
+# Non-jam lines with their stripped text, pattern match and pubMillis.
+_SQL_MATCHED = f"""
+matched AS (
+  SELECT line_id, file_name, line_no, line,
+         TRY_CAST(regexp_extract({_SQL_STRIP}, '{_SQL_PATTERN}', 2) AS BIGINT) AS pub_millis
+  FROM alert_lines
+  WHERE NOT contains(line, 'jams') AND regexp_matches({_SQL_STRIP}, '{_SQL_PATTERN}')
+),
+qualifying AS (
+  SELECT * FROM matched
+  WHERE {_sql_window('pub_millis', A.DEFAULT_FIRST_EPOCH, A.DEFAULT_LAST_EPOCH)}
+)"""
+
+
+def _sql_num(key: str) -> str:
+    return f"json_extract_string(s, '$.{key}')"
+
+
+# Decoding of non-jam lines: every key as text, then cast; 'reason' as in the
+# Spark decoder.
+_SQL_DECODE = f"""
+stripped AS (
+  SELECT line_id, file_name, line_no, {_SQL_STRIP} AS s
+  FROM src WHERE NOT contains(line, 'jams')
+),
+fields AS (
+  SELECT line_id, file_name, line_no, s,
+         json_valid(s) AND left(s, 1) = '{{' AS ok
+  FROM stripped
+),
+typed AS (
+  SELECT line_id, file_name, line_no, ok,
+    CASE WHEN ok THEN json_extract_string(s, '$.uuid') END AS uuid,
+    CASE WHEN ok THEN json_extract_string(s, '$.city') END AS city,
+    CASE WHEN ok THEN json_extract_string(s, '$.street') END AS street,
+    CASE WHEN ok THEN json_extract_string(s, '$.type') END AS type_text,
+    CASE WHEN ok THEN json_extract_string(s, '$.subtype') END AS subtype_text,
+    CASE WHEN ok THEN {_sql_num('reportRating')} END AS raw_rating,
+    CASE WHEN ok THEN {_sql_num('confidence')} END AS raw_confidence,
+    CASE WHEN ok THEN {_sql_num('reliability')} END AS raw_reliability,
+    CASE WHEN ok THEN {_sql_num('roadType')} END AS raw_road_type,
+    CASE WHEN ok THEN {_sql_num('magvar')} END AS raw_magvar,
+    CASE WHEN ok THEN TRY_CAST({_sql_num('pubMillis')} AS BIGINT) END AS pub_millis,
+    CASE WHEN ok THEN TRY_CAST(json_extract_string(s, '$.location.x') AS DOUBLE) END AS longitude,
+    CASE WHEN ok THEN TRY_CAST(json_extract_string(s, '$.location.y') AS DOUBLE) END AS latitude
+  FROM fields
+),
+decoded_all AS (
+  SELECT *,
+    CASE
+      WHEN NOT ok THEN 'bad_json'
+      WHEN pub_millis IS NULL THEN 'no_pub_millis'
+      WHEN longitude IS NULL OR latitude IS NULL THEN 'no_location'
+      WHEN (raw_rating IS NOT NULL AND TRY_CAST(raw_rating AS SMALLINT) IS NULL)
+        OR (raw_confidence IS NOT NULL AND TRY_CAST(raw_confidence AS SMALLINT) IS NULL)
+        OR (raw_reliability IS NOT NULL AND TRY_CAST(raw_reliability AS SMALLINT) IS NULL)
+        OR (raw_road_type IS NOT NULL AND TRY_CAST(raw_road_type AS SMALLINT) IS NULL)
+        OR (raw_magvar IS NOT NULL AND TRY_CAST(raw_magvar AS SMALLINT) IS NULL)
+        THEN 'bad_number'
+    END AS reason
+  FROM typed
+),
+decoded AS (
+  SELECT line_id, file_name, line_no, uuid, city,
+    TRY_CAST(raw_rating AS SMALLINT) AS report_rating,
+    COALESCE(TRY_CAST(raw_confidence AS SMALLINT), 0)::SMALLINT AS confidence,
+    COALESCE(TRY_CAST(raw_reliability AS SMALLINT), 0)::SMALLINT AS reliability,
+    {_sql_code_case('type_text', ALERT_TYPES)} AS alert_type,
+    {_sql_code_case('subtype_text', ALERT_SUBTYPES)} AS alert_subtype,
+    TRY_CAST(raw_road_type AS SMALLINT) AS road_type,
+    TRY_CAST(raw_magvar AS SMALLINT) AS magvar,
+    street, pub_millis, epoch_ms(pub_millis) AS report_time_utc, latitude, longitude,
+    type_text, subtype_text
+  FROM decoded_all WHERE reason IS NULL
+)"""
+
+_SQL_STUDY_COLUMNS = ", ".join(A.STUDY_COLUMNS)
+
+DECODED_ALERT_LINES_SQL = f"""
+WITH src AS (SELECT * FROM alert_lines), {_SQL_DECODE}
+SELECT line_id, {_SQL_STUDY_COLUMNS} FROM decoded
+"""
+
+ALERT_LINE_REJECTS_SQL = f"""
+WITH src AS (SELECT * FROM alert_lines), {_SQL_DECODE}
+SELECT line_id, file_name, line_no, reason FROM decoded_all WHERE reason IS NOT NULL
+"""
+
+STUDY_ROWS_SQL = f"""
+WITH {_SQL_MATCHED.strip()},
+src AS (SELECT line_id, file_name, line_no, line FROM qualifying), {_SQL_DECODE}
+SELECT {_SQL_STUDY_COLUMNS} FROM decoded
+"""
+
+MATCHING_FILES_SQL = f"""
+WITH {_SQL_MATCHED.strip()}
+SELECT DISTINCT file_name FROM qualifying
+"""
+
+LINES_OF_MATCHING_FILES_SQL = f"""
+WITH {_SQL_MATCHED.strip()}
+SELECT line_id, file_name, line_no, line FROM alert_lines
+WHERE file_name IN (SELECT file_name FROM qualifying)
+"""
+
+INGEST_STATS_SQL = f"""
+WITH {_SQL_MATCHED.strip()},
+staged AS (SELECT * FROM alert_lines WHERE file_name IN (SELECT file_name FROM qualifying)),
+src AS (SELECT line_id, file_name, line_no, line FROM qualifying), {_SQL_DECODE}
+SELECT
+  (SELECT count(DISTINCT file_name) FROM staged) AS files,
+  (SELECT count(*) FROM staged) AS lines,
+  (SELECT count(*) FROM staged WHERE contains(line, 'jams')) AS jam_lines,
+  (SELECT count(*) FROM staged WHERE NOT contains(line, 'jams')) AS kept_lines,
+  (SELECT count(*) FROM decoded) AS study_rows,
+  (SELECT count(DISTINCT uuid) FROM decoded) AS study_uuids
+"""
+
+CORPUS_COUNTS_SQL = """
+SELECT count(DISTINCT file_name) AS files, count(*) AS lines FROM alert_lines
+"""
+
+NON_JAM_LINES_SQL = """
+SELECT line_id, file_name, line_no FROM alert_lines WHERE NOT contains(line, 'jams')
+"""
+
+PATTERN_LINES_SQL = f"""
+WITH {_SQL_MATCHED.strip()}
+SELECT line_id, pub_millis FROM matched
+"""
+
+WINDOW_LINES_SQL = f"""
+WITH {_SQL_MATCHED.strip()}
+SELECT line_id, pub_millis FROM qualifying
+"""
+
+_SQL_SUBTYPES = ", ".join(f"'{s}'" for s in A.STUDY_SUBTYPES)
+_SQL_SUBTYPE_WINDOW = (
+    f"(TRY_CAST(json_extract_string(line, '$.pubMillis') AS DOUBLE) / 1000.0 >= {A.SUBTYPE_FIRST_EPOCH}"
+    f" AND TRY_CAST(json_extract_string(line, '$.pubMillis') AS DOUBLE) / 1000.0 < {A.SUBTYPE_LAST_EPOCH})"
+)
+_SQL_OBJECT_LINES = (
+    "SELECT file_name, line FROM alert_lines WHERE NOT contains(line, 'jams') "
+    f"AND json_valid({_SQL_STRIP}) AND left({_SQL_STRIP}, 1) = '{{'"
+)
+
+SUBTYPE_FILES_PARSED_SQL = f"""
+SELECT DISTINCT file_name FROM ({_SQL_OBJECT_LINES})
+WHERE json_extract_string(line, '$.subtype') IN ({_SQL_SUBTYPES}) AND {_SQL_SUBTYPE_WINDOW}
+"""
+
+SUBTYPE_FILES_REGEX_PARSE_SQL = f"""
+SELECT DISTINCT file_name FROM ({_SQL_OBJECT_LINES})
+WHERE ({' OR '.join(f"contains(line, '{s}')" for s in A.STUDY_SUBTYPES)}) AND {_SQL_SUBTYPE_WINDOW}
+"""
+
+_SQL_SUBTYPE_PATTERN = A.subtype_pattern()
+SUBTYPE_FILES_REGEX_ONLY_SQL = f"""
+SELECT DISTINCT file_name FROM (
+  SELECT file_name,
+         TRY_CAST(regexp_extract({_SQL_STRIP}, '{_SQL_SUBTYPE_PATTERN}', 3) AS BIGINT) AS pub_millis
+  FROM alert_lines
+  WHERE NOT contains(line, 'jams') AND regexp_matches({_SQL_STRIP}, '{_SQL_SUBTYPE_PATTERN}')
+) WHERE {_sql_window('pub_millis', A.SUBTYPE_FIRST_EPOCH, A.SUBTYPE_LAST_EPOCH)}
+"""
+
+IN_FILE_DUPLICATES_SQL = """
+SELECT file_name, line, count(*) - 1 AS repeats
+FROM alert_lines WHERE NOT contains(line, 'jams')
+GROUP BY file_name, line HAVING count(*) > 1
+"""
+
+DUPLICATES_REPORT_SQL = f"""
+WITH dup AS ({IN_FILE_DUPLICATES_SQL})
+SELECT line, list(file_name ORDER BY file_name) AS file_names
+FROM (SELECT line, file_name FROM dup, range(repeats))
+GROUP BY line
+"""
+
+COLLAPSED_ALERTS_SQL = f"""
+WITH src AS (SELECT * FROM alert_lines), {_SQL_DECODE},
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY uuid ORDER BY file_name DESC, line_no DESC) AS rn,
+         count(*) OVER (PARTITION BY uuid) AS reports,
+         min(file_name) OVER (PARTITION BY uuid) AS first_file,
+         max(file_name) OVER (PARTITION BY uuid) AS last_file
+  FROM decoded WHERE uuid IS NOT NULL
+),
+files AS (SELECT uuid, count(DISTINCT file_name) AS files FROM decoded WHERE uuid IS NOT NULL GROUP BY uuid)
+SELECT r.uuid, reports, files, first_file, last_file, pub_millis, alert_type, alert_subtype,
+       confidence, reliability, latitude, longitude, street
+FROM ranked r JOIN files f ON r.uuid = f.uuid WHERE rn = 1
+"""
+
+TYPE_CODE_COUNTS_SQL = f"""
+WITH src AS (SELECT * FROM alert_lines), {_SQL_DECODE}
+SELECT type_text, any_value(alert_type) AS alert_type, count(*) AS lines
+FROM decoded GROUP BY type_text
+"""
+
+SUBTYPE_CODE_COUNTS_SQL = f"""
+WITH src AS (SELECT * FROM alert_lines), {_SQL_DECODE}
+SELECT subtype_text, any_value(alert_subtype) AS alert_subtype, count(*) AS lines
+FROM decoded GROUP BY subtype_text
+"""
+
+ALERT_COUNTS_SQL = f"""
+WITH {_SQL_MATCHED.strip()},
+src AS (SELECT line_id, file_name, line_no, line FROM qualifying), {_SQL_DECODE},
+study AS (SELECT CAST(hour(report_time_utc) AS INTEGER) AS hour, road_type, alert_type, alert_subtype FROM decoded)
+SELECT CASE grouping_id(hour, road_type, alert_type, alert_subtype)
+         WHEN 7 THEN 'hour' WHEN 11 THEN 'road_type' WHEN 14 THEN 'subtype'
+         WHEN 13 THEN 'type' WHEN 12 THEN 'type_subtype' END AS grouping,
+       hour, road_type, alert_type, alert_subtype, count(*) AS alerts
+FROM study
+GROUP BY GROUPING SETS ((hour), (road_type), (alert_subtype), (alert_type), (alert_type, alert_subtype))
+"""
+
+# Even-odd test of every decoded alert against every ring edge.
+_SQL_RINGS = """
+rings AS (
+  SELECT state AS ring_code, regexp_replace(state, '[0-9]+$', '') AS st,
+         string_split(polygon, ';') AS pts
+  FROM region_polygons
+),
+vertices AS (
+  SELECT ring_code, st, i,
+         CAST(string_split(pts[i], ',')[1] AS DOUBLE) AS lon,
+         CAST(string_split(pts[i], ',')[2] AS DOUBLE) AS lat
+  FROM rings, range(1, len(pts) + 1) t(i)
+),
+edges AS (
+  SELECT a.ring_code, a.st, a.lon AS alon, a.lat AS alat, b.lon AS blon, b.lat AS blat
+  FROM vertices a JOIN vertices b ON a.ring_code = b.ring_code AND b.i = a.i + 1
+)"""
+
+REGION_ALERT_COUNTS_SQL = f"""
+WITH src AS (SELECT * FROM alert_lines), {_SQL_DECODE}, {_SQL_RINGS.strip()},
+inside AS (
+  SELECT d.line_id, d.uuid, e.ring_code, e.st
+  FROM decoded d JOIN edges e ON (e.alat > d.latitude) <> (e.blat > d.latitude)
+  WHERE d.longitude < e.alon + (d.latitude - e.alat) * (e.blon - e.alon) / (e.blat - e.alat)
+  GROUP BY d.line_id, d.uuid, e.ring_code, e.st HAVING count(*) % 2 = 1
+),
+per_state AS (
+  SELECT st, count(DISTINCT line_id) AS alerts, count(DISTINCT uuid) AS uuids FROM inside GROUP BY st
+)
+SELECT s.st AS state, COALESCE(alerts, 0) AS alerts, COALESCE(uuids, 0) AS uuids
+FROM (SELECT DISTINCT st FROM rings) s LEFT JOIN per_state p ON s.st = p.st
+"""
