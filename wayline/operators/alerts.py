@@ -281,6 +281,36 @@ def corpus_counts(lines: DataFrame) -> DataFrame:
     )
 
 
+# Alert table spec checks: uuid shape and text lengths.
+UUID_PATTERN = r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}$"
+TEXT_LIMITS = {"city": 64, "street": 128}
+
+
+def check_study_rows(study: DataFrame) -> DataFrame:
+    """Enforce the alert table spec on study rows.
+
+    uuid present and 8-4-4-4-12 hexadecimal; city and street within their
+    lengths; codes, pubMillis, time and position present; latitude and
+    longitude fit decimal(9,6) after rounding half up to six places (they
+    become decimal columns).  ``reasons`` lists the failed checks.
+    """
+    lat = F.col("latitude").try_cast("decimal(9,6)")
+    lon = F.col("longitude").try_cast("decimal(9,6)")
+    checks = [
+        F.when(F.col("uuid").isNull(), F.lit("uuid:missing"))
+        .when(~F.col("uuid").rlike(UUID_PATTERN), F.lit("uuid:format")),
+        *[F.when(F.length(c) > n, F.lit(f"{c}:length")) for c, n in TEXT_LIMITS.items()],
+        *[F.when(F.col(c).isNull(), F.lit(f"{c}:missing"))
+          for c in ("alert_type", "alert_subtype", "pub_millis", "report_time_utc")],
+        F.when(lat.isNull(), F.lit("latitude:range")),
+        F.when(lon.isNull(), F.lit("longitude:range")),
+    ]
+    return study.withColumns({
+        "latitude": lat, "longitude": lon,
+        "reasons": F.array_compact(F.array(*checks)),
+    })
+
+
 # ---------------------------------------------------------------- duplicates
 
 def in_file_duplicates(lines: DataFrame) -> DataFrame:

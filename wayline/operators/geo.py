@@ -66,7 +66,8 @@ def _with_cell(df: DataFrame, lat: str, lon: str, side: float, prefix: str) -> D
 
 def proximity_join(left: DataFrame, right: DataFrame, max_nm: float = 3.0,
                    left_id: str = "apt_id", right_id: str = "other_id",
-                   exclude_same_id: bool = True, min_nm: float | None = None) -> DataFrame:
+                   exclude_same_id: bool = True, min_nm: float | None = None,
+                   extra_keys: tuple[str, ...] = ()) -> DataFrame:
     """All pairs (left row, right row) closer than ``max_nm`` on WGS-84.
 
     Inputs have ``lat`` and ``lon`` columns (degrees) and an id column.  Each
@@ -77,7 +78,9 @@ def proximity_join(left: DataFrame, right: DataFrame, max_nm: float = 3.0,
     no special case at the poles or the antimeridian.  A chord test on the
     normals drops most candidates cheaply before the exact geodesic.
     Output: both sides' columns (right coordinates as ``other_lat``,
-    ``other_lon``) and ``nm``; pairs at distance 0 count.
+    ``other_lon``) and ``nm``; pairs at distance 0 count.  ``extra_keys``
+    are further equi-join columns present on both sides (such as a time
+    bucket); they are dropped from the output.
     """
     bound = normal_angle_bound(max_nm)
     side = bound * (1 + 1e-6)
@@ -96,7 +99,7 @@ def proximity_join(left: DataFrame, right: DataFrame, max_nm: float = 3.0,
     rhs = _with_cell(rhs, "other_lat", "other_lon", side, "_r").withColumnsRenamed(
         {"_rcx": "_cx", "_rcy": "_cy", "_rcz": "_cz"})
 
-    pairs = lhs.join(rhs, ["_cx", "_cy", "_cz"], "inner")
+    pairs = lhs.join(rhs, ["_cx", "_cy", "_cz", *extra_keys], "inner").drop(*extra_keys)
     if exclude_same_id:
         pairs = pairs.filter(F.col(left_id) != F.col(right_id))
     chord = (F.pow(F.col("_lx") - F.col("_rx"), 2) + F.pow(F.col("_ly") - F.col("_ry"), 2)
@@ -228,3 +231,27 @@ def points_in_rings(points: DataFrame, rings: DataFrame, id_cols: list[str],
            & F.col("lat").between(F.col("min_lat"), F.col("max_lat")))
     hit = box & inside_ring(F.col("lon"), F.col("lat"), F.col("edges"))
     return joined.filter(hit).select(*id_cols, "lon", "lat", "ring_code", "state")
+
+
+def space_time_join(left: DataFrame, right: DataFrame, max_nm: float, window_seconds: int,
+                    left_id: str, right_id: str, time_col: str = "event_time") -> DataFrame:
+    """Pairs closer than ``max_nm`` whose ``time_col`` instants differ by at
+    most ``window_seconds``.
+
+    Both sides carry ``lat``, ``lon`` and ``time_col`` (TIMESTAMP).  Time is
+    cut into buckets of the window's width and the left side is expanded to
+    its neighbouring buckets, so the equi-join key is (space cell, time
+    bucket): a place reported all year long meets only the left rows of
+    nearby times.  The right side's time comes out as ``other_<time_col>``.
+    """
+    def bucket(c: str) -> Column:
+        return F.floor(F.unix_seconds(F.col(c)) / window_seconds)
+
+    lhs = left.select("*", F.explode(F.array(*[bucket(time_col) + d for d in (-1, 0, 1)]))
+                      .alias("time_bucket"))
+    rhs = right.withColumnRenamed(time_col, f"other_{time_col}").withColumn(
+        "time_bucket", bucket(f"other_{time_col}"))
+    pairs = proximity_join(lhs, rhs, max_nm, left_id=left_id, right_id=right_id,
+                           exclude_same_id=False, extra_keys=("time_bucket",))
+    gap = F.abs(F.unix_seconds(F.col(time_col)) - F.unix_seconds(F.col(f"other_{time_col}")))
+    return pairs.filter(gap <= window_seconds)

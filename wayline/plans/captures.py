@@ -29,6 +29,27 @@ def alert_study_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.decoded_alerts(study).select(*A.STUDY_COLUMNS)
 
 
+def alert_study_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Study rows that satisfy the alert table spec, positions as decimal(9,6)."""
+    checked = A.check_study_rows(alert_study_extract(spark, data_dir))
+    return checked.filter(F.size("reasons") == 0).select(*A.STUDY_COLUMNS)
+
+
+def load_study_table(study: DataFrame, table: str, rejects_path: str,
+                     replace: bool = False) -> None:
+    """Write valid study rows as ``table`` and rejected rows with their checks.
+
+    Without ``replace`` an existing table makes the load fail; with it the
+    table is replaced, never appended to.
+    """
+    from wayline.sinks.tables import replace_table
+
+    checked = A.check_study_rows(study)
+    replace_table(checked.filter(F.size("reasons") == 0).select(*A.STUDY_COLUMNS), table,
+                  replace=replace)
+    write_json_lines(checked.filter(F.size("reasons") > 0), rejects_path)
+
+
 def capture_file_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Capture files holding at least one qualifying line."""
     return A.matching_files(capture_lines(spark, data_dir))
@@ -454,3 +475,15 @@ per_state AS (
 SELECT s.st AS state, COALESCE(alerts, 0) AS alerts, COALESCE(uuids, 0) AS uuids
 FROM (SELECT DISTINCT st FROM rings) s LEFT JOIN per_state p ON s.st = p.st
 """
+
+STUDY_TABLE_ROWS_SQL = f"""
+WITH study AS ({STUDY_ROWS_SQL})
+SELECT uuid, city, report_rating, confidence, reliability, alert_type, alert_subtype, road_type,
+       magvar, street, pub_millis, report_time_utc,
+       CAST(latitude AS DECIMAL(9,6)) AS latitude, CAST(longitude AS DECIMAL(9,6)) AS longitude
+FROM study
+WHERE uuid IS NOT NULL
+  AND regexp_matches(uuid, '{A.UUID_PATTERN}')
+  AND (city IS NULL OR length(city) <= 64) AND (street IS NULL OR length(street) <= 128)
+  AND abs(latitude) < 999.9999995 AND abs(longitude) < 999.9999995
+"""

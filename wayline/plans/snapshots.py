@@ -183,20 +183,28 @@ _SQL_ROAD_LABEL = "CASE WHEN road_type IS NULL THEN 'N/A' " + " ".join(
 _SQL_EXPLORED = f"""{_SQL_DOCS},
 localized AS (
   SELECT *, CAST((epoch_ms(pub_millis) AT TIME ZONE 'UTC') AT TIME ZONE 'America/New_York' AS TIMESTAMP) AS local_time
-  FROM flat_cols WHERE pub_millis IS NOT NULL
+  FROM flat_cols
 ),
-explored AS (
+enriched AS (
   SELECT *,
     hour(local_time) + minute(local_time) / 60.0 + second(local_time) / 3600.0 AS hour,
     CAST(isodow(local_time) - 1 AS INTEGER) AS weekday,
     CAST(local_time AS DATE) AS local_date,
     {_SQL_ROAD_LABEL} AS road_type_label
   FROM localized
+),
+explored AS (
+  SELECT * FROM enriched
   WHERE local_time > TIMESTAMP '{S.DEFAULT_PERIOD[0]}' AND local_time < TIMESTAMP '{S.DEFAULT_PERIOD[1]}'
 )"""
 
 _SQL_FLAT_COLUMNS = ", ".join(S.FLAT_COLUMNS)
 
+ENRICHED_SNAPSHOT_ALERTS_SQL = f"""
+WITH {_SQL_EXPLORED.strip()}
+SELECT {", ".join(S.ENRICHED_COLUMNS)} FROM enriched
+"""
+
 FLAT_SNAPSHOT_ALERTS_SQL = f"""
 WITH {_SQL_DOCS.strip()}
 SELECT {_SQL_FLAT_COLUMNS} FROM flat_cols
@@ -307,3 +315,8 @@ SELECT l.object_key, l.alert_index, l.uuid, l.lon, l.lat
 FROM located l LEFT JOIN inside i ON l.object_key = i.object_key AND l.alert_index = i.alert_index
 WHERE i.object_key IS NULL
 """
+
+DOCUMENT_REJECTS_SQL = """
+SELECT object_key, 'bad_json' AS reason FROM feed_snapshots
+WHERE NOT (json_valid(body) AND left(trim(body, chr(32) || chr(9) || chr(13) || chr(10)), 1) = '{')
+"""
