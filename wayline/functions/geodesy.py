@@ -63,65 +63,97 @@ def great_circle_miles(lon1: Column, lat1: Column, lon2: Column, lat2: Column) -
 
 
 def _safe_div(num: Column, den: Column) -> Column:
+    """num / den, or NULL when den is 0 (the division is not evaluated then)."""
     return F.when(den != 0, num / F.when(den != 0, den))
 
 
+def _let(value: Column, body) -> Column:
+    """Evaluate ``value`` once and pass it to ``body`` (a one-element transform)."""
+    return F.element_at(F.transform(F.array(value), body), 1)
+
+
 def ellipsoid_distance_nm(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
-    """Geodesic distance on WGS-84 in nautical miles (Vincenty's inverse formula)."""
+    """Geodesic distance on WGS-84 in nautical miles (Vincenty's inverse formula).
+
+    The per-pair constants travel in the ``aggregate`` accumulator and each
+    iteration binds its intermediate terms once, so the interpreted lambda
+    does a fixed, small amount of work per iteration.
+    """
     f, a, b = WGS84_F, WGS84_A, WGS84_B
     dlon = F.radians(lon2) - F.radians(lon1)
-    big_l = F.atan2(F.sin(dlon), F.cos(dlon))
     u1 = F.atan((1 - f) * F.tan(F.radians(lat1)))
     u2 = F.atan((1 - f) * F.tan(F.radians(lat2)))
-    sin_u1, cos_u1 = F.sin(u1), F.cos(u1)
-    sin_u2, cos_u2 = F.sin(u2), F.cos(u2)
-
-    def terms(lam: Column) -> dict[str, Column]:
-        sin_lam, cos_lam = F.sin(lam), F.cos(lam)
-        sin_sigma = F.sqrt(
-            F.pow(cos_u2 * sin_lam, 2)
-            + F.pow(cos_u1 * sin_u2 - sin_u1 * cos_u2 * cos_lam, 2)
-        )
-        cos_sigma = sin_u1 * sin_u2 + cos_u1 * cos_u2 * cos_lam
-        sigma = F.atan2(sin_sigma, cos_sigma)
-        sin_alpha = F.coalesce(_safe_div(cos_u1 * cos_u2 * sin_lam, sin_sigma), F.lit(0.0))
-        cos2_alpha = 1 - sin_alpha * sin_alpha
-        cos_2sm = F.coalesce(
-            cos_sigma - _safe_div(2 * sin_u1 * sin_u2, cos2_alpha), F.lit(0.0)
+    big_l = F.atan2(F.sin(dlon), F.cos(dlon))
+
+    def consts(pair: Column) -> Column:
+        return F.struct(
+            pair["L"].alias("L"), pair["L"].alias("lam"), F.lit(math.inf).alias("delta"),
+            (F.cos(pair["u1"]) * F.cos(pair["u2"])).alias("cc"),
+            (F.sin(pair["u1"]) * F.sin(pair["u2"])).alias("ss12"),
+            F.cos(pair["u2"]).alias("cu2"),
+            (F.cos(pair["u1"]) * F.sin(pair["u2"])).alias("cs12"),
+            (F.sin(pair["u1"]) * F.cos(pair["u2"])).alias("sc12"),
+            F.lit(0.0).alias("sin_sigma"), F.lit(1.0).alias("cos_sigma"),
+            F.lit(0.0).alias("sigma"), F.lit(1.0).alias("cos2_alpha"), F.lit(0.0).alias("cos_2sm"),
         )
-        return dict(sin_sigma=sin_sigma, cos_sigma=cos_sigma, sigma=sigma,
-                    sin_alpha=sin_alpha, cos2_alpha=cos2_alpha, cos_2sm=cos_2sm)
+
+    carried = ["L", "cc", "ss12", "cu2", "cs12", "sc12"]
 
     def step(acc: Column, _i: Column) -> Column:
-        lam = acc["lam"]
-        t = terms(lam)
-        c = f / 16 * t["cos2_alpha"] * (4 + f * (4 - 3 * t["cos2_alpha"]))
-        new_lam = big_l + (1 - c) * f * t["sin_alpha"] * (
-            t["sigma"] + c * t["sin_sigma"] * (
-                t["cos_2sm"] + c * t["cos_sigma"] * (-1 + 2 * t["cos_2sm"] * t["cos_2sm"])
+        def with_trig(t: Column) -> Column:
+            sin_sigma = F.sqrt(F.pow(acc["cu2"] * t["sl"], 2)
+                               + F.pow(acc["cs12"] - acc["sc12"] * t["cl"], 2))
+            cos_sigma = acc["ss12"] + acc["cc"] * t["cl"]
+            return _let(F.struct(t["sl"].alias("sl"), sin_sigma.alias("ss"), cos_sigma.alias("cs")),
+                        with_sigma)
+
+        def with_sigma(t: Column) -> Column:
+            sin_alpha = F.coalesce(_safe_div(acc["cc"] * t["sl"], t["ss"]), F.lit(0.0))
+            return _let(F.struct(t["ss"].alias("ss"), t["cs"].alias("cs"),
+                                 F.atan2(t["ss"], t["cs"]).alias("sig"), sin_alpha.alias("sa"),
+                                 (1 - sin_alpha * sin_alpha).alias("c2a")), with_alpha)
+
+        def with_alpha(t: Column) -> Column:
+            cos_2sm = F.coalesce(t["cs"] - _safe_div(2 * acc["ss12"], t["c2a"]), F.lit(0.0))
+            c = f / 16 * t["c2a"] * (4 + f * (4 - 3 * t["c2a"]))
+            return _let(F.struct(t["ss"].alias("ss"), t["cs"].alias("cs"), t["sig"].alias("sig"),
+                                 t["sa"].alias("sa"), t["c2a"].alias("c2a"), cos_2sm.alias("c2m"),
+                                 c.alias("C")), update)
+
+        def update(t: Column) -> Column:
+            lam = acc["lam"]
+            new_lam = acc["L"] + (1 - t["C"]) * f * t["sa"] * (
+                t["sig"] + t["C"] * t["ss"] * (t["c2m"] + t["C"] * t["cs"] * (-1 + 2 * t["c2m"] * t["c2m"])))
+            new_lam = F.when(t["ss"] == 0, lam).otherwise(new_lam)
+            return F.struct(
+                *[acc[k].alias(k) for k in carried[:1]], new_lam.alias("lam"),
+                F.abs(new_lam - lam).alias("delta"), *[acc[k].alias(k) for k in carried[1:]],
+                t["ss"].alias("sin_sigma"), t["cs"].alias("cos_sigma"), t["sig"].alias("sigma"),
+                t["c2a"].alias("cos2_alpha"), t["c2m"].alias("cos_2sm"),
             )
-        )
-        new_lam = F.when(t["sin_sigma"] == 0, lam).otherwise(new_lam)
-        return F.struct(new_lam.alias("lam"), F.abs(new_lam - lam).alias("delta"))
+
+        return _let(F.struct(F.sin(acc["lam"]).alias("sl"), F.cos(acc["lam"]).alias("cl")), with_trig)
 
     def finish(acc: Column) -> Column:
-        t = terms(acc["lam"])
-        u_sq = t["cos2_alpha"] * (a * a - b * b) / (b * b)
-        big_a = 1 + u_sq / 16384 * (4096 + u_sq * (-768 + u_sq * (320 - 175 * u_sq)))
-        big_b = u_sq / 1024 * (256 + u_sq * (-128 + u_sq * (74 - 47 * u_sq)))
-        cos_2sm = t["cos_2sm"]
-        delta_sigma = big_b * t["sin_sigma"] * (
-            cos_2sm + big_b / 4 * (
-                t["cos_sigma"] * (-1 + 2 * cos_2sm * cos_2sm)
-                - big_b / 6 * cos_2sm * (-3 + 4 * t["sin_sigma"] * t["sin_sigma"])
-                * (-3 + 4 * cos_2sm * cos_2sm)
-            )
-        )
-        metres = b * big_a * (t["sigma"] - delta_sigma)
-        metres = F.when(t["sin_sigma"] == 0, F.lit(0.0)).otherwise(metres)
-        return F.when(acc["delta"] < VINCENTY_TOLERANCE, metres / METRES_PER_NM)
-
-    start = F.struct(big_l.alias("lam"), F.lit(math.inf).alias("delta"))
-    return F.aggregate(
-        F.sequence(F.lit(1), F.lit(VINCENTY_ITERATIONS)), start, step, finish
-    )
+        def series(t: Column) -> Column:
+            u_sq = t["u"]
+            big_a = 1 + u_sq / 16384 * (4096 + u_sq * (-768 + u_sq * (320 - 175 * u_sq)))
+            big_b = u_sq / 1024 * (256 + u_sq * (-128 + u_sq * (74 - 47 * u_sq)))
+            return _let(F.struct(big_a.alias("A"), big_b.alias("B")), distance)
+
+        def distance(t: Column) -> Column:
+            m, bb = acc["cos_2sm"], t["B"]
+            delta_sigma = bb * acc["sin_sigma"] * (
+                m + bb / 4 * (acc["cos_sigma"] * (-1 + 2 * m * m)
+                              - bb / 6 * m * (-3 + 4 * acc["sin_sigma"] * acc["sin_sigma"])
+                              * (-3 + 4 * m * m)))
+            metres = F.when(acc["sin_sigma"] == 0, F.lit(0.0)).otherwise(
+                b * t["A"] * (acc["sigma"] - delta_sigma))
+            return F.when(acc["delta"] < VINCENTY_TOLERANCE, metres / METRES_PER_NM)
+
+        u = acc["cos2_alpha"] * (a * a - b * b) / (b * b)
+        return _let(F.struct(u.alias("u")), series)
+
+    pair = F.struct(big_l.alias("L"), u1.alias("u1"), u2.alias("u2"))
+    return _let(pair, lambda p: F.aggregate(
+        F.sequence(F.lit(1), F.lit(VINCENTY_ITERATIONS)), consts(p), step, finish))

@@ -21,16 +21,28 @@ def strip_ws(col: Column) -> Column:
     return F.btrim(col, F.lit(STRIP_CHARS))
 
 
+# A pattern that opens with ``.*`` (optionally as a group) and has no back
+# reference can only match from the start of the text or just after a LF:
+# from any later start the same match was already possible earlier.
+_LEADING_DOT_STAR = re.compile(r"^(\(\.\*[?+]?\)|\.\*[?+]?)")
+_BACK_REFERENCE = re.compile(r"\\[1-9]|\(\?P=|\\g<")
+
+
 def java_pattern(pattern: str) -> str:
     """Translate a Python regular expression for ``java.util.regex``.
 
     Named groups ``(?P<name>...)`` become ``(?<name>...)`` and back references
     ``(?P=name)`` become ``\\k<name>``.  The UNIX_LINES flag makes ``.`` and
-    ``$`` treat only LF as a line end, as Python does.
+    ``$`` treat only LF as a line end, as Python does.  A pattern opening
+    with ``.*`` gets a look-behind that admits only line starts as match
+    starts: Java would otherwise retry the greedy ``.*`` from every position
+    of a line, while the matches and their groups stay those of ``re.search``.
     """
     re.compile(pattern)
     translated = re.sub(r"\(\?P<([A-Za-z][A-Za-z0-9]*)>", r"(?<\1>", pattern)
     translated = re.sub(r"\(\?P=([A-Za-z][A-Za-z0-9]*)\)", r"\\k<\1>", translated)
+    if _LEADING_DOT_STAR.match(pattern) and not _BACK_REFERENCE.search(pattern):
+        translated = r"(?<![^\n])" + translated
     return "(?d)" + translated
 
 
