@@ -120,7 +120,8 @@ def test_study_job_writes_clustered_file_and_rejects_unsafe_rows(spark, scratch_
     out = run_alert_study(lines, os.path.join(scratch_dir, "study"), FIRST, LAST)
     parts = sorted(p for p in os.listdir(out.study_file) if p.startswith("part-"))
     text = "".join(open(os.path.join(out.study_file, p), encoding="utf-8").read() for p in parts)
-    rows = [r for r in text.splitlines() if r and not r.startswith("uuid|")]
+    header, *rows = text.splitlines()
+    assert header == "|".join(A.STUDY_COLUMNS)
     assert [r.split("|")[0] for r in rows] == [u1, u2, u2]
     assert rows[0].split("|")[11] == "2016-04-07 03:33:20.001000+00:00"
     assert spark.read.json(out.study_rejects).count() == 1

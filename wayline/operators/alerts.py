@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 from wayline.functions.codes import alert_subtype_code, alert_type_code
 from wayline.functions.text import extract_group, search, strip_ws
 from wayline.functions.timefuncs import millis_to_utc, utc_day, utc_hour
+from wayline.operators.common import bind
 
 # Pattern that selects alert lines: the line must end with 13 digits (the
 # pubMillis value) and a closing brace.
@@ -162,9 +163,9 @@ def decode_alerts(lines: DataFrame, line_col: str = "line",
     ``raw_fields`` adds raw JSON values, such as 'type', as ``raw_<key>``.
     """
     keep = tuple(c for c in keep if c in lines.columns)
-    staged = lines.select(*keep, parse_alert(strip_ws(F.col(line_col))).alias("_alert"))
+    staged = _bind_parsed(lines, parse_alert(strip_ws(F.col(line_col))), list(keep))
     alert = F.col("_alert")
-    cols = _decode_from_struct(alert)
+    cols = _decode_from_struct(alert, F.col("_loc"))
     extra = [alert[k].alias(f"raw_{k}") for k in raw_fields]
     return staged.select(
         *keep, *[cols[c].alias(c) for c in STUDY_COLUMNS], *extra,
@@ -172,10 +173,16 @@ def decode_alerts(lines: DataFrame, line_col: str = "line",
     )
 
 
-def _decode_from_struct(parsed: Column) -> dict[str, Column]:
+def _bind_parsed(df: DataFrame, parsed: Column, keep: list[str]) -> DataFrame:
+    """Bind the parsed alert as ``_alert`` and its parsed location as ``_loc``,
+    so each JSON text is parsed once per line."""
+    staged = bind(df, "_alert", parsed, keep)
+    return bind(staged, "_loc", F.from_json(F.col("_alert")["location"], LOCATION_SCHEMA))
+
+
+def _decode_from_struct(parsed: Column, location: Column) -> dict[str, Column]:
     bad_json = parsed.isNull() | parsed[_CORRUPT].isNotNull()
     millis = parsed["pubMillis"].try_cast("bigint")
-    location = F.from_json(parsed["location"], LOCATION_SCHEMA)
     lon = location["x"].try_cast("double")
     lat = location["y"].try_cast("double")
     numbers = {out: parsed[key].try_cast("smallint") for key, out in _SMALLINT_KEYS.items()}
@@ -252,12 +259,9 @@ def ingest_stats(lines: DataFrame, first_epoch: int = DEFAULT_FIRST_EPOCH,
     staged = lines_of_matching_files(lines, files)
     study = qualifies(F.col("line"), record_regex, first_epoch, last_epoch)
     parsed = F.when(study, parse_alert(strip_ws(F.col("line"))))
-    staged = staged.select(
-        "file_name",
-        is_jam_line(F.col("line")).alias("jam"),
-        parsed.alias("_alert"),
-    )
-    cols = _decode_from_struct(F.col("_alert"))
+    staged = staged.select("file_name", "line", is_jam_line(F.col("line")).alias("jam"))
+    staged = _bind_parsed(staged, parsed, ["file_name", "jam"])
+    cols = _decode_from_struct(F.col("_alert"), F.col("_loc"))
     is_study = F.col("_alert").isNotNull() & cols["reject_reason"].isNull()
     staged = staged.select(
         "file_name", "jam", is_study.alias("study"),
@@ -447,22 +451,26 @@ _SUBTYPE_JSON_SCHEMA = T.StructType([
 ])
 
 
-def _parsed_window(line: Column, first_epoch: int, last_epoch: int) -> tuple[Column, Column]:
-    parsed = F.from_json(line, _SUBTYPE_JSON_SCHEMA, _JSON_OPTIONS)
+def _bind_subtype_json(lines: DataFrame) -> DataFrame:
+    parsed = F.from_json(F.col("line"), _SUBTYPE_JSON_SCHEMA, _JSON_OPTIONS)
+    return bind(lines, "_p", parsed, ["file_name"])
+
+
+def _parsed_in_window(first_epoch: int, last_epoch: int) -> Column:
+    parsed = F.col("_p")
     ok = parsed.isNotNull() & parsed[_CORRUPT].isNull()
     seconds = parsed["pubMillis"].try_cast("double") / 1000.0
     in_window = (seconds >= first_epoch) & (seconds < last_epoch)
-    return parsed, ok & F.coalesce(in_window, F.lit(False))
+    return ok & F.coalesce(in_window, F.lit(False))
 
 
 def subtype_files_parsed(lines: DataFrame, subtypes=STUDY_SUBTYPES,
                          first_epoch: int = SUBTYPE_FIRST_EPOCH,
                          last_epoch: int = SUBTYPE_LAST_EPOCH) -> DataFrame:
     """Files with a non-jam line whose parsed subtype is listed, in the window."""
-    parsed, ok = _parsed_window(F.col("line"), first_epoch, last_epoch)
-    hit = ok & parsed["subtype"].isin(list(subtypes))
-    return (drop_jam_lines(lines).filter(F.coalesce(hit, F.lit(False)))
-            .select("file_name").distinct())
+    staged = _bind_subtype_json(drop_jam_lines(lines))
+    hit = _parsed_in_window(first_epoch, last_epoch) & F.col("_p")["subtype"].isin(list(subtypes))
+    return staged.filter(F.coalesce(hit, F.lit(False))).select("file_name").distinct()
 
 
 def subtype_files_regex_parse(lines: DataFrame, subtypes=STUDY_SUBTYPES,
@@ -473,9 +481,9 @@ def subtype_files_regex_parse(lines: DataFrame, subtypes=STUDY_SUBTYPES,
     named = F.lit(False)
     for name in subtypes:
         named = named | F.col("line").contains(name)
-    candidates = drop_jam_lines(lines).filter(named)
-    _, ok = _parsed_window(F.col("line"), first_epoch, last_epoch)
-    return candidates.filter(ok).select("file_name").distinct()
+    candidates = _bind_subtype_json(drop_jam_lines(lines).filter(named))
+    return (candidates.filter(_parsed_in_window(first_epoch, last_epoch))
+            .select("file_name").distinct())
 
 
 def subtype_pattern(subtypes=STUDY_SUBTYPES) -> str:

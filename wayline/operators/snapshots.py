@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wayline.functions.codes import road_type_label
+from wayline.operators.common import bind
 from wayline.functions.timefuncs import (DEFAULT_LOCAL_ZONE, fractional_hour, monday_weekday,
                                          safe_date, to_local_time)
 
@@ -96,7 +97,7 @@ def list_archive(snapshots: DataFrame, prefix: str = "") -> DataFrame:
 def parse_documents(docs: DataFrame, body_col: str = "body") -> DataFrame:
     """Add ``doc`` (the parsed document) and ``parsed`` (whether it parsed)."""
     doc = F.from_json(F.col(body_col), SNAPSHOT_SCHEMA, _JSON_OPTIONS)
-    staged = docs.withColumn("doc", doc)
+    staged = bind(docs, "doc", doc)
     return staged.withColumn("parsed", F.col("doc").isNotNull() & F.col(f"doc.{_CORRUPT}").isNull())
 
 
@@ -256,3 +257,12 @@ def counts_by_region_day(parsed_docs: DataFrame) -> DataFrame:
         F.count("_i").alias("alerts"),
         F.count_distinct(F.col("_a.uuid")).alias("uuids"),
     )
+
+
+def union_snapshots(frames: list[DataFrame]) -> DataFrame:
+    """UNION ALL of flattened or enriched frames by column name; a column
+    missing from a frame is NULL in its rows and duplicates stay."""
+    result = frames[0]
+    for frame in frames[1:]:
+        result = result.unionByName(frame, allowMissingColumns=True)
+    return result

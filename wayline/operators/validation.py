@@ -14,6 +14,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wayline.operators.common import bind
+
 # Inclusive ranges of the integer types of the specs.
 INT_RANGES = {
     "tinyint": (0, 255),
@@ -131,7 +133,7 @@ def enforce_delimited(lines: DataFrame, spec: list[Field], line_col: str = "line
     projection over the input, so it streams with no shuffle.
     """
     parts = F.split(F.col(line_col), re.escape(delimiter), -1)
-    staged = lines.select(*keep, parts.alias("_f"))
+    staged = bind(lines, "_f", parts, list(keep))
     fields = F.col("_f")
     typed, codes = [], []
     for i, field in enumerate(spec):

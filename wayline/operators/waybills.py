@@ -244,42 +244,56 @@ def strip_blanks(value: Column) -> Column:
     return F.btrim(value, F.lit(" "))
 
 
-def _number_check(field: WaybillField, value: Column) -> tuple[Column, Column]:
-    blank = value == ""
-    pattern = r"^[0-9]+$" if field.kind == "i" else r"^([0-9]+\.?[0-9]*|\.[0-9]+)$"
-    ok = value.rlike(pattern)
-    typed = F.when(ok, value.try_cast(field.spark_type))
-    missing = None if field.nullable else f"{field.name}:missing"
-    bad = F.when(blank, F.lit(missing)).when(~ok, F.lit(f"{field.name}:not_number"))
-    return typed, bad
+_INTEGER_TEXT = r"^[0-9]+$"
+_FLOAT_TEXT = r"^([0-9]+\.?[0-9]*|\.[0-9]+)$"
+
+
+def _typed(field: WaybillField, value: Column) -> Column:
+    if field.kind == "s":
+        return F.when(value == "", F.lit(None).cast("string")).otherwise(value) if field.nullable else value
+    return value.try_cast(field.spark_type)
+
+
+def _number_violations(raw_numbers: Column) -> Column:
+    """Violation codes of the numeric fields, from one array lambda.
+
+    ``raw_numbers`` is an array of structs (name, is_int, nullable, v).  A
+    single lambda keeps the plan small however many fields the layout has.
+    """
+    def code(e: Column) -> Column:
+        v = e["v"]
+        ok = F.when(e["is_int"], v.rlike(_INTEGER_TEXT)).otherwise(v.rlike(_FLOAT_TEXT))
+        return (F.when(v == "", F.when(~e["nullable"], F.concat(e["name"], F.lit(":missing"))))
+                .when(~ok, F.concat(e["name"], F.lit(":not_number"))))
+
+    return F.array_compact(F.transform(raw_numbers, code))
 
 
 def check_records(records: DataFrame, record_col: str = "record",
                   keep: tuple[str, ...] = ("record_id", "file_name")) -> DataFrame:
-    """Cut and type every field in one projection, listing violations.
+    """Cut and type every field, listing violations.
 
     Text: blank is NULL when nullable, '' otherwise; other characters are
     kept.  Integers are digits only (bigint at width 10); floats are digits
     with an optional decimal point.  A blank number is NULL when nullable,
     else '<field>:missing'; any other bad number is '<field>:not_number'.
     A record shorter than 900 characters gets ['short_record'] alone.
+    Fields are cut once into columns; typed values are casts of those
+    columns (rows with violations are set apart, so a cast never sees a bad
+    number in an accepted row).
     """
     keep = tuple(c for c in keep if c in records.columns)
     rec = F.col(record_col)
-    typed, codes = [], []
-    for field in WAYBILL_LAYOUT:
-        value = strip_blanks(cut_field(rec, field))
-        if field.kind == "s":
-            t = F.when(value == "", F.lit(None).cast("string")).otherwise(value) if field.nullable else value
-            typed.append(t.alias(field.name))
-            continue
-        t, bad = _number_check(field, value)
-        typed.append(t.alias(field.name))
-        codes.append(bad)
-    short = F.length(rec) < RECORD_LENGTH
-    reasons = F.when(short, F.array(F.lit("short_record"))).otherwise(
-        F.sort_array(F.array_distinct(F.array_compact(F.array(*codes)))))
-    return records.select(*keep, *typed, reasons.alias("reasons"))
+    cut = records.select(*keep, (F.length(rec) < RECORD_LENGTH).alias("_short"),
+                         *[strip_blanks(cut_field(rec, f)).alias(f"_v_{f.name}") for f in WAYBILL_LAYOUT])
+    numbers = F.array(*[
+        F.struct(F.lit(f.name).alias("name"), F.lit(f.kind == "i").alias("is_int"),
+                 F.lit(f.nullable).alias("nullable"), F.col(f"_v_{f.name}").alias("v"))
+        for f in WAYBILL_LAYOUT if f.kind != "s"])
+    reasons = F.when(F.col("_short"), F.array(F.lit("short_record"))).otherwise(
+        F.sort_array(F.array_distinct(_number_violations(numbers))))
+    return cut.select(*keep, *[_typed(f, F.col(f"_v_{f.name}")).alias(f.name) for f in WAYBILL_LAYOUT],
+                      reasons.alias("reasons"))
 
 
 def accepted_records(checked: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from wayline.tables import read_table
 
 
 def capture_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "alert_lines")
+    return read_table(spark, data_dir, "alert_lines", spread_rows=True)
 
 
 def _decoded(spark: SparkSession, data_dir: str, raw_fields=()) -> DataFrame:

@@ -12,7 +12,7 @@ from wayline.tables import read_table
 
 
 def _checked(spark: SparkSession, data_dir: str) -> DataFrame:
-    return C.check_crash_lines(read_table(spark, data_dir, "crash_csv"))
+    return C.check_crash_lines(read_table(spark, data_dir, "crash_csv", spread_rows=True))
 
 
 def _states(spark: SparkSession, data_dir: str) -> DataFrame:

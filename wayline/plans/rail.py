@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from wayline.operators import legs as L
 from wayline.operators import waybills as W
-from wayline.sinks.files import write_delimited, write_json_lines, write_with_header_rows
+from wayline.sinks.files import write_json_lines, write_with_header_rows
 from wayline.sinks.tables import replace_table
 from wayline.tables import read_table
 
 
 def _checked(spark: SparkSession, data_dir: str) -> DataFrame:
-    return W.check_records(read_table(spark, data_dir, "waybill_records"))
+    return W.check_records(read_table(spark, data_dir, "waybill_records", spread_rows=True))
 
 
 def load_waybills(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,7 +26,7 @@ def waybill_record_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def waybill_key_fields_tsv(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = W.key_field_rows(read_table(spark, data_dir, "waybill_records"))
+    rows = W.key_field_rows(read_table(spark, data_dir, "waybill_records", spread_rows=True))
     return rows.filter(~F.col("rejected")).drop("rejected")
 
 
@@ -54,7 +54,7 @@ def waybill_flow_totals(spark: SparkSession, data_dir: str, measure: str = "expa
 
 
 def _legs(spark, data_dir):
-    return read_table(spark, data_dir, "route_legs"), read_table(spark, data_dir, "railroad_roster")
+    return read_table(spark, data_dir, "route_legs", spread_rows=True), read_table(spark, data_dir, "railroad_roster")
 
 
 def flag_route_legs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,14 +107,15 @@ def fixed_width_to_tsv(records: DataFrame, path: str) -> int:
     rows = W.key_field_rows(records)
     kept = rows.filter(~F.col("rejected")).select(*W.KEY_FIELDS)
     seen = Observation("tsv")
-    write_delimited(kept.observe(seen, F.count(F.lit(1)).alias("records")), path, delimiter="\t")
+    counted = kept.observe(seen, F.count(F.lit(1)).alias("records"))
+    write_with_header_rows(counted, [W.KEY_FIELDS], path, delimiter="\t", quoting=False)
     return int(seen.get["records"])
 
 
 def write_flow_reports(legs: DataFrame, roster: DataFrame, overview_path: str, flagged_path: str,
                        tolerance: float = L.DEFAULT_TOLERANCE, mode: str = "miles") -> None:
     """Overview CSV (two header rows, roster order) and flagged-leg CSV."""
-    overview = L.flow_overview(legs, roster, tolerance, mode).drop("railroad_position")
+    overview = L.flow_overview(legs, roster, tolerance, mode)
     cols = ["railroad", "legs", "freq", "no_flow_legs", "pct_no_flow_legs", "no_flow_freq",
             "pct_no_flow_freq", "mismatch_legs", "pct_mismatch_legs", "mismatch_freq",
             "pct_mismatch_freq"]
@@ -123,8 +124,7 @@ def write_flow_reports(legs: DataFrame, roster: DataFrame, overview_path: str, f
     flagged = L.flag_legs(legs, roster, tolerance, mode).select(
         "railroad", "orig_splc_or_rule260", "dest_splc_or_rule260", "freq", "wb_median_miles",
         "flow_dist_miles")
-    header = dict(zip(flagged.columns, L.FLAGGED_HEADER))
-    write_delimited(flagged.withColumnsRenamed(header), flagged_path, delimiter=",", raw=False)
+    write_with_header_rows(flagged, [L.FLAGGED_HEADER], flagged_path)
 
 
 # ---------------------------------------------------------------- reference SQL

@@ -9,7 +9,7 @@ from wayline.functions.codes import ROAD_TYPES
 from wayline.plans.captures import _SQL_RINGS
 from wayline.operators import snapshots as S
 from wayline.operators.geo import inside_ring, region_rings
-from wayline.sinks.files import write_delimited, write_json_lines
+from wayline.sinks.files import write_json_lines, write_with_header_rows
 from wayline.tables import read_table
 
 # Largest ring table broadcast for the out-of-region check.
@@ -17,7 +17,7 @@ RING_BROADCAST_MAX_ROWS = 100_000
 
 
 def snapshot_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "feed_snapshots")
+    return read_table(spark, data_dir, "feed_snapshots", spread_rows=True)
 
 
 def _flat(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,22 +120,24 @@ def run_explore_snapshots(spark: SparkSession, archive_root: str, out_dir: str,
     docs = S.parse_documents(scan_snapshot_documents(spark, archive_root))
     flat = S.flatten_snapshots(docs).filter(F.col("pub_millis").isNotNull())
     enriched = S.filter_local_period(S.enrich(flat, zone), *period).select(*S.ENRICHED_COLUMNS)
-    write_delimited(enriched, f"{out_dir}/enriched", delimiter=",", raw=False)
+    write_with_header_rows(enriched, [S.ENRICHED_COLUMNS], f"{out_dir}/enriched")
     write_json_lines(S.document_rejects(docs), f"{out_dir}/rejects")
     return enriched
 
 
-def write_partitioned_archive(archive: DataFrame, path: str, salt_buckets: int = 8) -> None:
+def write_partitioned_archive(archive: DataFrame, path: str, salt_buckets: int = 8,
+                              fmt: str = "parquet") -> None:
     """Store archive rows partitioned by ``state`` and ``date``, replacing the store.
 
     Rows are spread over ``salt_buckets`` tasks per (state, date) by a hash
     of the object key, so a region polled far more often than the others is
     written by several tasks; each task writes only its own partitions.
+    ``fmt`` is any file format of Spark's writers (parquet, json, ...).
     """
     salt = F.pmod(F.xxhash64("object_key"), F.lit(salt_buckets))
     (archive.repartition("state", "date", salt)
      .sortWithinPartitions("state", "date", "object_key")
-     .write.mode("overwrite").partitionBy("state", "date").parquet(path))
+     .write.mode("overwrite").partitionBy("state", "date").format(fmt).save(path))
 
 
 # ---------------------------------------------------------------- reference SQL

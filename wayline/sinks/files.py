@@ -62,11 +62,11 @@ def write_study_file(study: DataFrame, path: str, rejects_path: str | None = Non
     order = [c for c in ("uuid", "pub_millis", "line_id") if c in study.columns]
     flagged = study.withColumn("_unsafe", unsafe_for_unquoted(study.select(*STUDY_COLUMNS), delimiter))
     good = flagged.filter(~F.col("_unsafe"))
-    rendered = good.orderBy(*order).select(
-        *[format_utc(F.col(c), session_zone).alias(c) if c == "report_time_utc" else F.col(c)
-          for c in STUDY_COLUMNS]
-    )
-    write_delimited(rendered, path, delimiter=delimiter)
+    rendered = good.select(
+        *order, *[format_utc(F.col(c), session_zone).alias(f"_out_{c}") if c == "report_time_utc"
+                  else F.col(c).alias(f"_out_{c}") for c in STUDY_COLUMNS]
+    ).orderBy(*order).select(*[F.col(f"_out_{c}").alias(c) for c in STUDY_COLUMNS])
+    write_with_header_rows(rendered, [STUDY_COLUMNS], path, delimiter=delimiter, quoting=False)
     if rejects_path:
         (flagged.filter(F.col("_unsafe")).drop("_unsafe")
          .write.mode("overwrite").json(rejects_path))
@@ -81,7 +81,7 @@ def write_duplicates_report(report: DataFrame, path: str) -> None:
     """CSV with header ``line,file_name``: each repeated line and, in the second
     column, the JSON list of its files (a file once per repeat)."""
     rendered = report.select("line", F.to_json("file_names").alias("file_name"))
-    rendered.write.mode("overwrite").option("header", "true").csv(path)
+    write_with_header_rows(rendered, [["line", "file_name"]], path)
 
 
 def write_text_lines(lines: DataFrame, path: str, column: str = "value") -> None:
@@ -90,20 +90,27 @@ def write_text_lines(lines: DataFrame, path: str, column: str = "value") -> None
 
 
 def write_with_header_rows(rows: DataFrame, header_rows: list[list[str]], path: str,
-                           order_col: str) -> None:
-    """CSV with several header rows: header text rows unioned before the data.
-
-    ``rows`` must hold ``order_col``; the rows are written in that order after
-    the headers, in a single ordered text output.
+                           order_col: str | None = None, delimiter: str = ",",
+                           quoting: bool = True) -> None:
+    """CSV text with one or more header rows, written once.
+
+    The header rows form a one-partition DataFrame placed before the data in
+    a union, so the first part file holds the headers and the data follow in
+    the next part files (sorted by ``order_col`` when given, which
+    range-partitions them in order).  No single task gathers the data.
+    Without ``quoting`` values are written as they are (callers reject
+    values holding the delimiter first).
     """
     spark = rows.sparkSession
     data_cols = [c for c in rows.columns if c != order_col]
-    body = rows.select(
-        F.lit(1).alias("_part"), F.col(order_col).cast("bigint").alias("_pos"),
-        F.concat_ws(",", *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in data_cols]).alias("value"),
-    )
-    head = spark.createDataFrame(
-        [(0, i, ",".join(r)) for i, r in enumerate(header_rows)], "_part int, _pos bigint, value string"
-    )
-    ordered = head.unionByName(body).orderBy("_part", "_pos").select("value")
-    ordered.coalesce(1).write.mode("overwrite").text(path)
+    body = rows.orderBy(order_col) if order_col else rows
+    options = {"sep": delimiter, "ignoreLeadingWhiteSpace": "false",
+               "ignoreTrailingWhiteSpace": "false", "emptyValue": ""}
+    if quoting:
+        options.update(quote='"', escape='"')
+    else:
+        options.update(quote="", escape="")
+    fields = F.struct(*[F.col(c).cast("string") for c in data_cols])
+    body = body.select(F.to_csv(fields, options).alias("value"))
+    head = spark.createDataFrame([(delimiter.join(r),) for r in header_rows], "value string").coalesce(1)
+    head.union(body).write.mode("overwrite").text(path)

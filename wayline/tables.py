@@ -10,6 +10,26 @@ def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """Read the Parquet table ``name`` from the folder ``base``."""
-    return spark.read.parquet(table_path(base, name))
+def spread(df: DataFrame) -> DataFrame:
+    """Give row-wise work at least one partition per core.
+
+    A table stored as a few large row groups scans as a few tasks, which
+    would leave JSON parsing, pattern matching or record cutting to a few
+    cores.  When the scan has fewer partitions than the default parallelism,
+    rows are spread round-robin; a well-split input is left as it is, with
+    no shuffle.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism)
+    return df
+
+
+def read_table(spark: SparkSession, base: str, name: str, spread_rows: bool = False) -> DataFrame:
+    """Read the Parquet table ``name`` from the folder ``base``.
+
+    ``spread_rows`` applies ``spread`` for tables whose rows feed costly
+    row-wise work.
+    """
+    df = spark.read.parquet(table_path(base, name))
+    return spread(df) if spread_rows else df
