@@ -40,15 +40,14 @@ def roster_legs(legs: DataFrame, roster: DataFrame) -> DataFrame:
     return legs.join(_small(roster.select("railroad").distinct()), "railroad", "left_semi")
 
 
-def leg_flag(freq_unused: Column | None = None, tolerance: float = DEFAULT_TOLERANCE,
-             mode: str = "miles") -> Column:
+def leg_flag(tolerance: float = DEFAULT_TOLERANCE, mode: str = "miles") -> Column:
     """'no_flow' when flowed miles are 0 or NULL; else 'mismatch' when waybill
     miles are non-zero and the routed distance lies outside waybill miles
     +/- the tolerance (miles, or percent of waybill miles); else NULL."""
-    wb, flow = F.col("wb_median_miles"), F.col("flow_dist_miles")
-    t = F.lit(tolerance) if mode == "miles" else wb * F.lit(tolerance) / F.lit(100)
     if mode not in ("miles", "percent"):
         raise ValueError("mode is 'miles' or 'percent'")
+    wb, flow = F.col("wb_median_miles"), F.col("flow_dist_miles")
+    t = F.lit(tolerance) if mode == "miles" else wb * F.lit(tolerance) / F.lit(100)
     outside = (flow < wb - t) | (flow > wb + t)
     return (F.when(flow.isNull() | (flow == 0), F.lit("no_flow"))
             .when(wb.isNotNull() & (wb != 0) & outside, F.lit("mismatch")))
@@ -57,7 +56,7 @@ def leg_flag(freq_unused: Column | None = None, tolerance: float = DEFAULT_TOLER
 def flag_legs(legs: DataFrame, roster: DataFrame, tolerance: float = DEFAULT_TOLERANCE,
               mode: str = "miles") -> DataFrame:
     """Flagged legs of the roster's railroads: leg columns and ``flag``."""
-    flagged = roster_legs(legs, roster).withColumn("flag", leg_flag(None, tolerance, mode))
+    flagged = roster_legs(legs, roster).withColumn("flag", leg_flag(tolerance, mode))
     return flagged.filter(F.col("flag").isNotNull()).select(*LEG_COLUMNS, "flag")
 
 
@@ -74,7 +73,7 @@ def flow_overview(legs: DataFrame, roster: DataFrame, tolerance: float = DEFAULT
     the roster, so every roster row appears, a railroad without legs with
     zeros.
     """
-    flag = leg_flag(None, tolerance, mode)
+    flag = leg_flag(tolerance, mode)
     freq = F.col("freq")
     per_rr = roster_legs(legs, roster).withColumn("_flag", flag).groupBy("railroad").agg(
         F.count(F.lit(1)).alias("legs"),

@@ -12,18 +12,6 @@ from pyspark.sql import types as T
 
 from wayline.functions.timefuncs import format_utc
 
-# Options that keep values byte-for-byte: no trimming, no quoting, and empty
-# text written as nothing.
-_RAW_CSV = {
-    "quote": "",
-    "escape": "",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-    "emptyValue": "",
-    "nullValue": "",
-}
-
-
 def _text_columns(df: DataFrame) -> list[str]:
     return [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
 
@@ -38,15 +26,6 @@ def unsafe_for_unquoted(df: DataFrame, delimiter: str) -> Column:
     return bad
 
 
-def write_delimited(df: DataFrame, path: str, delimiter: str = ",", header: bool = True,
-                    mode: str = "overwrite", raw: bool = True) -> None:
-    """Write ``df`` as delimited text with a header row."""
-    writer = df.write.mode(mode).option("header", str(header).lower()).option("sep", delimiter)
-    if raw:
-        writer = writer.options(**_RAW_CSV)
-    writer.csv(path)
-
-
 def write_study_file(study: DataFrame, path: str, rejects_path: str | None = None,
                      delimiter: str = "|", session_zone: str = "UTC") -> None:
     """Write study rows as an unquoted delimited file with a header.
