@@ -97,3 +97,28 @@ def test_union_and_partitioned_archive(spark, scratch_dir):
     back = spark.read.parquet(f"{scratch_dir}/store")
     assert back.count() == 3
     assert sorted(r.object_key for r in back.filter("state = 'IN'").collect())[0].startswith("IN/")
+
+
+def test_explore_job_exports_csv_with_one_header(spark, scratch_dir):
+    import os
+
+    from wayline.plans.snapshots import run_explore_snapshots
+
+    root = os.path.join(scratch_dir, "archive")
+    items = {
+        "IN/2017-07-10/IN_2017-07-10_12-00-00.json": doc(alert(1499700000000), alert(1499700001000, roadType=14)),
+        "IN/2017-07-11/IN_2017-07-11_12-00-00.json": doc(alert(1499786400000, street="Main, St")),
+        "OH/2017-07-12/OH_2017-07-12_12-00-00.json": '{"alerts":[',
+    }
+    for key, body in items.items():
+        path = os.path.join(root, key)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "w") as fh:
+            fh.write(body)
+    out = os.path.join(scratch_dir, "explore")
+    enriched = run_explore_snapshots(spark, root, out)
+    assert enriched.count() == 3
+    back = spark.read.option("header", "true").option("multiLine", "true").csv(f"{out}/enriched")
+    assert back.count() == 3 and back.columns == S.ENRICHED_COLUMNS
+    assert sorted(r.street for r in back.collect() if r.street)[0] == "Main, St"
+    assert spark.read.json(f"{out}/rejects").count() == 1

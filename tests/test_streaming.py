@@ -61,7 +61,8 @@ def test_snapshot_stream_reads_archive_documents(spark, scratch_dir):
         path = os.path.join(root, key)
         os.makedirs(os.path.dirname(path), exist_ok=True)
         with open(path, "w") as fh:
-            fh.write('{"alerts":[{"uuid"' if doc is None else json.dumps(doc))
+            # Documents span several lines, as archived feed responses may.
+            fh.write('{"alerts":[{"uuid"' if doc is None else json.dumps(doc, indent=1))
         q = start_snapshot_ingest(spark, root, sink, rejects, checkpoint, layout="documents")
         q.awaitTermination()
     got = read_sink(spark, sink)

@@ -27,7 +27,7 @@ def scan_capture_lines(spark: SparkSession, folder: str, line_numbers: bool = Tr
             F.lit(None).cast("int").alias("line_no"),
             F.col("value").alias("line"),
         )
-    files = reader.option("wholetext", "true").text(folder).select(
+    files = reader.text(folder, wholetext=True).select(
         F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_name").alias("file_name"),
         F.split(F.col("value"), "\n").alias("_lines"),

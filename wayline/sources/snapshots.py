@@ -22,8 +22,7 @@ def scan_snapshot_documents(spark: SparkSession, root: str) -> DataFrame:
     bare ``ST/date/`` layout.  The body is parsed later with an explicit
     schema (see ``wayline.operators.snapshots``).
     """
-    docs = (spark.read.option("wholetext", "true").option("recursiveFileLookup", "true")
-            .text(root))
+    docs = spark.read.option("recursiveFileLookup", "true").text(root, wholetext=True)
     return docs.select(
         object_key_of_path(F.col("_metadata.file_path")).alias("object_key"),
         F.col("value").alias("body"),

@@ -37,7 +37,7 @@ def scan_delimited(spark: SparkSession, path: str, first_row: int = 2) -> DataFr
     ``first_row`` (the header when it is 2) are dropped.  Splitting and type
     checks are done by ``wayline.operators.validation``.
     """
-    files = spark.read.option("wholetext", "true").text(path).select(
+    files = spark.read.text(path, wholetext=True).select(
         F.col("_metadata.file_name").alias("file_name"),
         F.split(F.col("value"), "\r?\n").alias("_lines"),
     )

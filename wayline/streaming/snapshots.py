@@ -32,7 +32,7 @@ def start_snapshot_ingest(spark: SparkSession, source_dir: str, sink_dir: str, r
     if layout == "rows":
         docs = reader.schema(SNAPSHOT_ROW_SCHEMA).parquet(source_dir).select("object_key", "body")
     elif layout == "documents":
-        raw = reader.option("wholetext", "true").text(f"{source_dir.rstrip('/')}/*/*/*")
+        raw = reader.text(f"{source_dir.rstrip('/')}/*/*/*", wholetext=True)
         docs = raw.select(object_key_of_path(F.col("_metadata.file_path")).alias("object_key"),
                           F.col("value").alias("body"))
     else:
