@@ -118,7 +118,14 @@ def test_explore_job_exports_csv_with_one_header(spark, scratch_dir):
     out = os.path.join(scratch_dir, "explore")
     enriched = run_explore_snapshots(spark, root, out)
     assert enriched.count() == 3
-    back = spark.read.option("header", "true").option("multiLine", "true").csv(f"{out}/enriched")
-    assert back.count() == 3 and back.columns == S.ENRICHED_COLUMNS
-    assert sorted(r.street for r in back.collect() if r.street)[0] == "Main, St"
+    import csv
+    import io
+
+    folder = f"{out}/enriched"
+    text = "".join(open(os.path.join(folder, p), encoding="utf-8").read()
+                   for p in sorted(os.listdir(folder)) if p.startswith("part-"))
+    header, *rows = list(csv.reader(io.StringIO(text)))
+    assert header == S.ENRICHED_COLUMNS and len(rows) == 3
+    streets = sorted(r[header.index("street")] for r in rows)
+    assert "Main, St" in streets
     assert spark.read.json(f"{out}/rejects").count() == 1
