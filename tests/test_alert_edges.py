@@ -129,3 +129,12 @@ def test_study_job_writes_clustered_file_and_rejects_unsafe_rows(spark, scratch_
     assert (stats.files, stats.lines, stats.jam_lines, stats.study_rows, stats.study_uuids) == (2, 5, 1, 4, 2)
     staged = spark.read.parquet(out.staged_subset)
     assert staged.count() == 5 and "file_name" in staged.columns
+
+
+def test_without_patterns_the_parsed_time_selects(spark):
+    after = alert(pubMillis=1460000000000)[:-1] + ', "extra": 1}'
+    lines = frame(spark, [("f1", 1, after), ("f1", 2, alert(pubMillis=1)), ("f2", 1, alert(location=...))])
+    study = A.alert_study(lines, FIRST, LAST, file_regex=None, record_regex=None)
+    got = sorted((r.file_name, r.line_no, r.reject_reason) for r in study.collect())
+    assert got == [("f1", 1, None), ("f2", 1, "no_location")]
+    assert sorted(r.file_name for r in A.matching_files(lines, None, FIRST, LAST).collect()) == ["f1", "f2"]

@@ -126,6 +126,8 @@ def matching_files(lines: DataFrame, file_regex: str = DEFAULT_PATTERN,
     The distinct is aggregated partially on each partition before the shuffle,
     so the exchange carries at most one row per file and partition.
     """
+    if file_regex is None:
+        return parsed_window_lines(lines, first_epoch, last_epoch).select("file_name").distinct()
     return (qualifying_lines(lines, file_regex, first_epoch, last_epoch)
             .select("file_name").distinct())
 
@@ -235,7 +237,8 @@ def alert_study(lines: DataFrame, first_epoch: int = DEFAULT_FIRST_EPOCH,
     """Capture lines -> decoded study rows with ``reject_reason``.
 
     Files are selected by ``file_regex``; the lines of selected files that
-    qualify under ``record_regex`` are decoded.  With equal patterns every
+    qualify under ``record_regex`` are decoded.  A pattern of None selects by
+    the parsed pubMillis instead of the raw text.  With equal patterns every
     qualifying line lies in a selected file, so the semi join is skipped.
     Duplicated lines give duplicated rows.
     """
@@ -243,9 +246,19 @@ def alert_study(lines: DataFrame, first_epoch: int = DEFAULT_FIRST_EPOCH,
     if file_regex != record_regex:
         files = matching_files(lines, file_regex, first_epoch, last_epoch)
         source = lines_of_matching_files(lines, files)
+    if record_regex is None:
+        return parsed_window_lines(source, first_epoch, last_epoch)
     return decode_alerts(qualifying_lines(source, record_regex, first_epoch, last_epoch))
 
 
+def parsed_window_lines(lines: DataFrame, first_epoch: int, last_epoch: int) -> DataFrame:
+    """Decoded non-jam lines whose parsed pubMillis lies in the window (no
+    pattern is used); lines that carry such a pubMillis but fail another
+    check keep their ``reject_reason``."""
+    decoded = decode_alerts(drop_jam_lines(lines))
+    return decoded.filter(in_epoch_window(F.col("pub_millis"), first_epoch, last_epoch))
+
+
 def ingest_stats(lines: DataFrame, first_epoch: int = DEFAULT_FIRST_EPOCH,
                  last_epoch: int = DEFAULT_LAST_EPOCH,
                  file_regex: str = DEFAULT_PATTERN,
