@@ -129,3 +129,31 @@ def test_jdbc_roundtrip_reads_back_predicate_rows(spark, sf001):
     want = sorted((r.apt_id, r.lat, r.lon) for r in P.last_point_per_id(spark, sf001).collect()
                   if r.lat is not None and r.lat >= 40)
     assert got == want
+
+
+def test_space_time_join_matches_brute_force(spark):
+    import datetime as dt
+    import random
+
+    from wayline.operators.geo import space_time_join
+
+    rng = random.Random(7)
+    base = dt.datetime(2017, 6, 1, 12, 0, 0)
+    # Made-up crash and alert positions around one junction, spread over a day.
+    crashes = [(i, 41.0 + rng.uniform(-0.05, 0.05), -87.0 + rng.uniform(-0.05, 0.05),
+                base + dt.timedelta(minutes=rng.uniform(0, 1440))) for i in range(40)]
+    alerts = [(1000 + j, 41.0 + rng.uniform(-0.05, 0.05), -87.0 + rng.uniform(-0.05, 0.05),
+               base + dt.timedelta(minutes=rng.uniform(0, 1440))) for j in range(200)]
+    schema = "id bigint, lat double, lon double, event_time timestamp"
+    left = spark.createDataFrame(crashes, schema).withColumnRenamed("id", "st_case")
+    right = spark.createDataFrame(alerts, schema).withColumnRenamed("id", "line_id")
+    window = 3600
+    got = {(r.st_case, r.line_id) for r in space_time_join(left, right, 1.0, window, "st_case", "line_id").collect()}
+    want = set()
+    for c in crashes:
+        for a in alerts:
+            if abs((a[3] - c[3]).total_seconds()) <= window:
+                d = vincenty_nm(np.array([c[1]]), np.array([c[2]]), np.array([a[1]]), np.array([a[2]]))[0]
+                if d < 1.0:
+                    want.add((c[0], a[0]))
+    assert got == want and len(want) > 0
