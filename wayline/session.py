@@ -50,10 +50,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
             "set spark.checkpoint.dir to a folder shared by the cluster "
             "(for example on HDFS or an object store)"
         )
-    made = tempfile.mkdtemp(prefix="wayline-checkpoint-")
-    spark.sparkContext.setCheckpointDir(made)
-    spark.conf.set("spark.checkpoint.dir", made)
-    return made
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="wayline-checkpoint-"))
+    return spark.sparkContext.getCheckpointDir()
 
 
 def new_work_dir(spark: SparkSession, name: str) -> str:
