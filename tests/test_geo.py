@@ -14,6 +14,7 @@ SQL_CASES = [
     (P.last_point_per_id, P.LAST_POINTS_SQL),
     (P.great_circle_miles, P.GREAT_CIRCLE_MILES_SQL),
     (P.points_in_regions, P.POINTS_IN_REGIONS_SQL),
+    (P.crashes_in_regions, P.CRASHES_IN_REGIONS_SQL),
 ]
 
 
