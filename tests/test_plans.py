@@ -48,3 +48,19 @@ def test_scans_read_only_needed_columns(spark, sf0001):
     assert "freq" not in schemas["railroad_roster"]
     schemas = read_schemas(plan_text(snapshots.list_snapshot_archive(spark, sf0001)))
     assert "snapshot_id" not in schemas["feed_snapshots"]
+
+
+def test_bucketed_captures_stage_matching_files_without_shuffling_lines(spark, sf0001):
+    from wayline.operators import alerts as A
+
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        captures.store_captures(captures.capture_lines(spark, sf0001), "capture_store_test", buckets=4)
+        lines = spark.table("capture_store_test")
+        staged = A.lines_of_matching_files(lines, A.matching_files(lines))
+        text = plan_text(staged)
+        assert "SortMergeJoin" in text and "Exchange" not in text
+        want = captures.lines_of_matching_files(spark, sf0001).count()
+        assert staged.count() == want
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

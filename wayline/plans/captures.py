@@ -203,6 +203,20 @@ def run_alert_study(lines: DataFrame, out_dir: str,
     return out
 
 
+def store_captures(lines: DataFrame, table: str, buckets: int = 64, replace: bool = True) -> None:
+    """Store capture lines as a table bucketed and sorted by ``file_name``.
+
+    File selection, the semi join that stages the selected files' lines, and
+    the in-file duplicate count all key on ``file_name``; on a bucketed table
+    Spark plans them bucket by bucket, without shuffling the lines.  Choose
+    ``buckets`` so that one bucket of lines fits a task comfortably.
+    """
+    (lines.repartition(buckets, "file_name")
+     .write.mode("overwrite" if replace else "errorifexists")
+     .bucketBy(buckets, "file_name").sortBy("file_name", "line_no")
+     .saveAsTable(table))
+
+
 def write_duplicates(lines: DataFrame, path: str) -> None:
     """Write the in-file duplicates report for a capture DataFrame."""
     write_duplicates_report(A.duplicates_report(A.in_file_duplicates(lines)), path)
