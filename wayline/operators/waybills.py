@@ -244,29 +244,37 @@ def strip_blanks(value: Column) -> Column:
     return F.btrim(value, F.lit(" "))
 
 
-_INTEGER_TEXT = r"^[0-9]+$"
-_FLOAT_TEXT = r"^([0-9]+\.?[0-9]*|\.[0-9]+)$"
+# Number shapes after stripping: digits only; digits with an optional point.
+_INTEGER_TEXT = "^[0-9]+$"
+_FLOAT_TEXT = "^([0-9]+[.]?[0-9]*|[.][0-9]+)$"
 
 
-def _typed(field: WaybillField, value: Column) -> Column:
-    if field.kind == "s":
-        return F.when(value == "", F.lit(None).cast("string")).otherwise(value) if field.nullable else value
-    return value.try_cast(field.spark_type)
-
-
-def _number_violations(raw_numbers: Column) -> Column:
-    """Violation codes of the numeric fields, from one array lambda.
+def _q(name: str) -> str:
+    return f"`{name}`"
 
-    ``raw_numbers`` is an array of structs (name, is_int, nullable, v).  A
-    single lambda keeps the plan small however many fields the layout has.
-    """
-    def code(e: Column) -> Column:
-        v = e["v"]
-        ok = F.when(e["is_int"], v.rlike(_INTEGER_TEXT)).otherwise(v.rlike(_FLOAT_TEXT))
-        return (F.when(v == "", F.when(~e["nullable"], F.concat(e["name"], F.lit(":missing"))))
-                .when(~ok, F.concat(e["name"], F.lit(":not_number"))))
 
-    return F.array_compact(F.transform(raw_numbers, code))
+def _typed_sql(field: WaybillField) -> str:
+    v = _q(f"_v_{field.name}")
+    if field.kind == "s":
+        value = f"CASE WHEN {v} = '' THEN CAST(NULL AS STRING) ELSE {v} END" if field.nullable else v
+    else:
+        value = f"try_cast({v} AS {field.spark_type})"
+    return f"{value} AS {_q(field.name)}"
+
+
+def _reasons_sql() -> str:
+    """Violation codes of all numeric fields from one array lambda, so the
+    expression stays small however many fields the layout has."""
+    items = ", ".join(
+        f"named_struct('name', '{f.name}', 'is_int', {str(f.kind == 'i').lower()}, "
+        f"'nullable', {str(f.nullable).lower()}, 'v', {_q('_v_' + f.name)})"
+        for f in WAYBILL_LAYOUT if f.kind != "s")
+    code = ("CASE WHEN e.v = '' THEN (CASE WHEN NOT e.nullable THEN concat(e.name, ':missing') END) "
+            f"WHEN NOT (CASE WHEN e.is_int THEN e.v RLIKE '{_INTEGER_TEXT}' "
+            f"ELSE e.v RLIKE '{_FLOAT_TEXT}' END) THEN concat(e.name, ':not_number') END")
+    return (f"CASE WHEN _short THEN array('short_record') ELSE "
+            f"sort_array(array_distinct(array_compact(transform(array({items}), e -> {code})))) END "
+            "AS reasons")
 
 
 def check_records(records: DataFrame, record_col: str = "record",
@@ -280,20 +288,17 @@ def check_records(records: DataFrame, record_col: str = "record",
     A record shorter than 900 characters gets ['short_record'] alone.
     Fields are cut once into columns; typed values are casts of those
     columns (rows with violations are set apart, so a cast never sees a bad
-    number in an accepted row).
+    number in an accepted row).  The wide projections are written as SQL
+    expression text, which builds the 238-column plan in a few calls.
     """
-    keep = tuple(c for c in keep if c in records.columns)
-    rec = F.col(record_col)
-    cut = records.select(*keep, (F.length(rec) < RECORD_LENGTH).alias("_short"),
-                         *[strip_blanks(cut_field(rec, f)).alias(f"_v_{f.name}") for f in WAYBILL_LAYOUT])
-    numbers = F.array(*[
-        F.struct(F.lit(f.name).alias("name"), F.lit(f.kind == "i").alias("is_int"),
-                 F.lit(f.nullable).alias("nullable"), F.col(f"_v_{f.name}").alias("v"))
-        for f in WAYBILL_LAYOUT if f.kind != "s"])
-    reasons = F.when(F.col("_short"), F.array(F.lit("short_record"))).otherwise(
-        F.sort_array(F.array_distinct(_number_violations(numbers))))
-    return cut.select(*keep, *[_typed(f, F.col(f"_v_{f.name}")).alias(f.name) for f in WAYBILL_LAYOUT],
-                      reasons.alias("reasons"))
+    keep = [c for c in keep if c in records.columns]
+    rec = _q(record_col)
+    cut = records.selectExpr(
+        *[_q(c) for c in keep], f"length({rec}) < {RECORD_LENGTH} AS _short",
+        *[f"btrim(substring({rec}, {f.start}, {f.width}), ' ') AS {_q('_v_' + f.name)}"
+          for f in WAYBILL_LAYOUT])
+    return cut.selectExpr(*[_q(c) for c in keep], *[_typed_sql(f) for f in WAYBILL_LAYOUT],
+                          _reasons_sql())
 
 
 def accepted_records(checked: DataFrame) -> DataFrame:
