@@ -4,17 +4,18 @@ Words are replaced, round by round, by names of runs and pairs.  A name is a
 hash of what it stands for, and whether two neighbours pair up depends on
 those two alone, so a passage gets the same names wherever it stands, but for
 a few at its ends.  A name may cover at most ``CAPS[r]`` words after round r;
-so the ends lose at most 13 words each, and every window of 50 words keeps 24
-whose names depend on nothing outside it.  Within those, one long name is
-chosen by a rule that looks no further.  Texts that share a chosen name are
-compared window by window around it.
+so the ends lose at most ``EDGE`` words each, and between them every window of
+50 words has the same names everywhere.  One of those is chosen by a rule that
+looks no further.  Texts that share a chosen name together with the words
+around it are then compared window by window.
 
 A window is removed from a document if a document with a smaller id has the
 same words in sequence.  Exact copies of a text take part once, as the first.
 
 Defined results: a NULL or empty text has no words; documents of fewer words
 than a window stay whole; rows that share an id do not remove each other; an
-empty table gives an empty result; extra columns are ignored.  Ids are not NULL.
+empty table gives an empty result; extra columns are ignored.  Ids are integers;
+a NULL id counts as the largest.
 """
 
 from __future__ import annotations
@@ -30,9 +31,16 @@ from wayline.llm.corpus import stored
 from wayline.llm.pieces import Words, groups, mix, span_keys
 
 WINDOW = 50
-CAPS = (2, 4, 8)
-# Neighbouring words among which one name begins and is chosen: 24 less the longest name, and one.
-CHOICE = 17
+CAPS = (2, 4)
+# Two words for a run cut off by the end, and one less than the longest name for each round.
+EDGE = 2 + sum(cap - 1 for cap in CAPS)
+# Neighbouring words among which one name begins and is chosen: those whose names lie between the edges.
+CHOICE = WINDOW - 2 * EDGE - CAPS[-1] + 1
+# Words from EDGE before the chosen one that lie in every window for which it is chosen.
+CONTEXT = WINDOW - CHOICE + 1
+
+
+NO_ID = (1 << 63) - 1
 
 
 def _merge(names: np.ndarray, spans: np.ndarray, owner: np.ndarray, at: np.ndarray,
@@ -76,7 +84,7 @@ def _sliding(values: np.ndarray, width: int, pick) -> np.ndarray:
 
 
 def chosen_names(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """Word positions and names chosen in every window, long names first."""
+    """Positions of the names chosen in every window, long names first, and keys of their surroundings."""
     if len(words.keys) < CHOICE:
         return np.zeros(0, np.int64), np.zeros(0, np.uint64)
     names, spans = recompress(words.keys, words.text_no)
@@ -86,8 +94,10 @@ def chosen_names(words: Words) -> tuple[np.ndarray, np.ndarray]:
     lowest = _sliding(score, CHOICE, np.minimum)
     padded = np.concatenate([np.zeros(CHOICE - 1, np.uint64), lowest, np.zeros(CHOICE - 1, np.uint64)])
     taken = _sliding(padded, CHOICE, np.maximum)[starts] == score[starts]
-    taken &= np.diff(words.first)[words.text_no[starts]] >= WINDOW
-    return starts[taken], names[taken]
+    text_no = words.text_no[starts]
+    taken &= (starts - EDGE >= words.first[text_no]) & (starts - EDGE + CONTEXT <= words.first[text_no + 1])
+    at = starts[taken]
+    return at, names[taken] ^ span_keys(words.keys, at - EDGE, at - EDGE + CONTEXT)
 
 
 def window_keys(words: Words, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -113,7 +123,7 @@ def _choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _windows_near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The windows that hold the first word of a shared name."""
+    """The windows for which a shared name may have been chosen."""
     for batch in batches:
         texts = _texts(batch)
         ids, origins, regions = (batch.column(c).to_pylist() for c in ("id", "origin", "regions"))
@@ -126,8 +136,8 @@ def _windows_near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 for region in found:
                     if region["origin"] == origin:
                         at = np.array(region["at"], np.int64)
-                        np.add.at(near, np.maximum(at - WINDOW + 1, 0), 1)
-                        np.add.at(near, at + 1, -1)
+                        np.add.at(near, np.maximum(at - EDGE - CHOICE + 1, 0), 1)
+                        np.add.at(near, at - EDGE + 1, -1)
                 firsts.append(begin + np.flatnonzero(np.cumsum(near)[:max(0, end - begin - WINDOW + 1)]))
             first = np.concatenate(firsts)
             key, check = window_keys(words, first)
@@ -170,7 +180,9 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def remove_repeats(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per row: its id, ``n_words``, ``n_removed`` and the ``kept`` words, joined by blanks."""
-    docs = documents.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    # Both joins below take the same columns by the same key, so that texts are shuffled once.
+    docs = documents.select(F.coalesce(F.col(id_col).cast("long"), F.lit(NO_ID)).alias("id"),
+                            F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     docs = docs.withColumn("origin", F.xxhash64("text"))
     chosen = stored(docs.select("text", "origin").mapInArrow(_choose, "name bigint, origin bigint, at int"))
     shared = (chosen.groupBy("name").agg(F.min("origin").alias("a"), F.max("origin").alias("b"))
@@ -186,8 +198,8 @@ def remove_repeats(documents: DataFrame, id_col: str = "doc_id", text_col: str =
                .join(firsts.select("origin", "first_id"), "origin")
                .groupBy(F.col("first_id").alias("id"))
                .agg(F.collect_list(F.struct("origin", "at")).alias("regions")))
-    windows = stored(docs.join(regions, "id").select("id", "text", "origin", "regions")
-                     .mapInArrow(_windows_near, "key bigint, check bigint, id bigint"))
+    windows = (docs.join(regions, "id").select("id", "text", "origin", "regions")
+               .mapInArrow(_windows_near, "key bigint, check bigint, id bigint"))
     earliest = (windows.groupBy("key", "check").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"))
                 .where("first_id < last_id").drop("last_id"))
     repeated = (windows.join(earliest, ["key", "check"]).where("id > first_id")
@@ -195,4 +207,4 @@ def remove_repeats(documents: DataFrame, id_col: str = "doc_id", text_col: str =
     marked = repeated.join(copies, "id", "full")
     return (docs.join(marked, "id", "left").select("id", "text", "origin", "windows", "copies")
             .mapInArrow(_cut, "id bigint, n_words bigint, n_removed bigint, kept string")
-            .withColumnRenamed("id", id_col))
+            .select(F.nullif("id", F.lit(NO_ID)).alias(id_col), "n_words", "n_removed", "kept"))
