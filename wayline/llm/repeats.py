@@ -185,8 +185,9 @@ def remove_repeats(documents: DataFrame, id_col: str = "doc_id", text_col: str =
                             F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     docs = docs.withColumn("origin", F.xxhash64("text"))
     chosen = stored(docs.select("text", "origin").mapInArrow(_choose, "name bigint, origin bigint, at int"))
-    shared = (chosen.groupBy("name").agg(F.min("origin").alias("a"), F.max("origin").alias("b"))
-              .where("a != b").select("name"))
+    # Stored, so that the join below can split the rows of a very common name.
+    shared = stored(chosen.groupBy("name").agg(F.min("origin").alias("a"), F.max("origin").alias("b"))
+                    .where("a != b").select("name"))
 
     # Exact copies: all but the first id of a text go whole.
     texts = stored(docs.select("id", "origin", F.unhex(F.md5("text")).alias("digest")))

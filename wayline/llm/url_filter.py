@@ -40,7 +40,7 @@ def matching_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]])
     A rule ``("block", "example.org/es/")`` fits its host and all subdomains
     where the path starts with the rule's.
     """
-    found = F.lit(None)
+    found = F.lit(None).cast("struct<rule:string,verdict:string>")
     for verdict, rule in sorted(rules, key=lambda r: len(r[1])):
         rule_host, slash, rule_path = rule.partition("/")
         fits = (((host == rule_host) | host.endswith("." + rule_host))
