@@ -1,9 +1,10 @@
 """Distances on the sphere and on the WGS-84 ellipsoid, as Spark Columns.
 
 ``ellipsoid_distance_nm`` solves Vincenty's inverse problem (Survey Review,
-1975) with a fixed number of iterations inside one ``aggregate`` expression,
-so it runs in the JVM without Python.  It returns NULL when the iteration does
-not converge (nearly antipodal points).
+1975) inside one ``aggregate`` expression, so it runs in the JVM without
+Python.  Between nearly antipodal points that iteration does not converge;
+there the azimuth of the geodesic is found by bisection instead, which always
+does (Karney, Journal of Geodesy, 2013).
 """
 
 from __future__ import annotations
@@ -28,6 +29,8 @@ STATUTE_MILES_PER_NM = 1.15078
 
 VINCENTY_ITERATIONS = 30
 VINCENTY_TOLERANCE = 1e-12
+# Halvings of pi radians down to the precision of a double.
+BISECTIONS = 52
 
 
 def normal_angle_bound(max_nm: float) -> float:
@@ -132,7 +135,8 @@ def ellipsoid_distance_nm(lat1: Column, lon1: Column, lat2: Column, lon2: Column
                 t["c2a"].alias("cos2_alpha"), t["c2m"].alias("cos_2sm"),
             )
 
-        return _let(F.struct(F.sin(acc["lam"]).alias("sl"), F.cos(acc["lam"]).alias("cl")), with_trig)
+        again = _let(F.struct(F.sin(acc["lam"]).alias("sl"), F.cos(acc["lam"]).alias("cl")), with_trig)
+        return F.when(acc["delta"] < VINCENTY_TOLERANCE, acc).otherwise(again)
 
     def finish(acc: Column) -> Column:
         def series(t: Column) -> Column:
@@ -149,11 +153,65 @@ def ellipsoid_distance_nm(lat1: Column, lon1: Column, lat2: Column, lon2: Column
                               * (-3 + 4 * m * m)))
             metres = F.when(acc["sin_sigma"] == 0, F.lit(0.0)).otherwise(
                 b * t["A"] * (acc["sigma"] - delta_sigma))
-            return F.when(acc["delta"] < VINCENTY_TOLERANCE, metres / METRES_PER_NM)
+            converged = (acc["delta"] < VINCENTY_TOLERANCE) & (F.abs(acc["lam"]) <= math.pi)
+            return F.when(converged, metres / METRES_PER_NM)
 
         u = acc["cos2_alpha"] * (a * a - b * b) / (b * b)
         return _let(F.struct(u.alias("u")), series)
 
     pair = F.struct(big_l.alias("L"), u1.alias("u1"), u2.alias("u2"))
-    return _let(pair, lambda p: F.aggregate(
-        F.sequence(F.lit(1), F.lit(VINCENTY_ITERATIONS)), consts(p), step, finish))
+    return _let(pair, lambda p: F.coalesce(
+        F.aggregate(F.sequence(F.lit(1), F.lit(VINCENTY_ITERATIONS)), consts(p), step, finish),
+        _distance_by_azimuth(p["u1"], p["u2"], F.abs(p["L"]))))
+
+
+def _distance_by_azimuth(u1: Column, u2: Column, lon_gap: Column) -> Column:
+    """Distance in nautical miles, from reduced latitudes and a longitude gap in [0, pi].
+
+    Seen from the end farther from the equator, taken as southern, the
+    longitude that a geodesic gains on its way to the other latitude grows with
+    its starting azimuth; so halving the range of azimuths finds the right one.
+    """
+    swap = F.abs(u1) >= F.abs(u2)
+    far, near = F.when(swap, u1).otherwise(u2), F.when(swap, u2).otherwise(u1)
+    ends = F.struct(F.least(-F.abs(far), F.lit(-1e-15)).alias("b1"),
+                    F.when(far > 0, -near).otherwise(near).alias("b2"), lon_gap.alias("gap"))
+
+    def path(p: Column, azimuth: Column, use) -> Column:
+        """Pass ``use`` the arc and longitude of the geodesic that leaves at ``azimuth``."""
+        sin_0 = F.sin(azimuth) * F.cos(p["b1"])
+        along_1 = F.cos(azimuth) * F.cos(p["b1"])
+        along_2 = F.sqrt(F.greatest(F.lit(0.0), along_1 * along_1 + F.pow(F.cos(p["b2"]), 2) - F.pow(F.cos(p["b1"]), 2)))
+
+        def arcs(t: Column) -> Column:
+            s1, s2 = F.atan2(F.sin(p["b1"]), t["a1"]), F.atan2(F.sin(p["b2"]), t["a2"])
+            w1 = F.atan2(t["s0"] * F.sin(p["b1"]), t["a1"])
+            w2 = F.atan2(t["s0"] * F.sin(p["b2"]), t["a2"])
+            return _let(F.struct((s2 - s1).alias("sigma"), F.cos(s1 + s2).alias("m"), (w2 - w1).alias("omega"),
+                                 t["s0"].alias("s0"), (1 - t["s0"] * t["s0"]).alias("c2")), use)
+
+        return _let(F.struct(sin_0.alias("s0"), along_1.alias("a1"), along_2.alias("a2")), arcs)
+
+    def longitude(g: Column) -> Column:
+        c = WGS84_F / 16 * g["c2"] * (4 + WGS84_F * (4 - 3 * g["c2"]))
+        return g["omega"] - (1 - c) * WGS84_F * g["s0"] * (g["sigma"] + c * F.sin(g["sigma"]) * (
+            g["m"] + c * F.cos(g["sigma"]) * (2 * g["m"] * g["m"] - 1)))
+
+    def metres(g: Column) -> Column:
+        u = g["c2"] * (WGS84_A**2 - WGS84_B**2) / WGS84_B**2
+        big_a = 1 + u / 16384 * (4096 + u * (-768 + u * (320 - 175 * u)))
+        big_b = u / 1024 * (256 + u * (-128 + u * (74 - 47 * u)))
+        sin_s, m = F.sin(g["sigma"]), g["m"]
+        bend = big_b * sin_s * (m + big_b / 4 * (F.cos(g["sigma"]) * (2 * m * m - 1)
+                                                 - big_b / 6 * m * (4 * sin_s * sin_s - 3) * (4 * m * m - 3)))
+        return WGS84_B * big_a * (g["sigma"] - bend)
+
+    def halve(p: Column, range_: Column) -> Column:
+        middle = (range_["low"] + range_["high"]) / 2
+        return _let(path(p, middle, longitude) < p["gap"], lambda short: F.struct(
+            F.when(short, middle).otherwise(range_["low"]).alias("low"),
+            F.when(short, range_["high"]).otherwise(middle).alias("high")))
+
+    return _let(ends, lambda p: F.aggregate(
+        F.sequence(F.lit(1), F.lit(BISECTIONS)), F.struct(F.lit(0.0).alias("low"), F.lit(math.pi).alias("high")),
+        lambda r, _i: halve(p, r), lambda r: path(p, r["high"], metres) / METRES_PER_NM))

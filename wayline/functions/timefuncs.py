@@ -77,6 +77,16 @@ def crash_datetime(year: Column, month: Column, day: Column, hour: Column,
     return F.when(guard, stamp)
 
 
+def instant_in_zone(clock: Column, zone: Column) -> Column:
+    """Instant of a zone-less clock time read in ``zone``.
+
+    A time that the clock showed twice is the earlier instant; one that it
+    skipped takes the offset before the change.
+    """
+    return F.try_make_timestamp(F.year(clock), F.month(clock), F.dayofmonth(clock), F.hour(clock),
+                                F.minute(clock), F.second(clock).cast("decimal(16,6)"), zone)
+
+
 def safe_date(year: Column, month: Column, day: Column) -> Column:
     """Date from parts, NULL when they do not form a real date."""
     stamp = F.try_make_timestamp_ntz(

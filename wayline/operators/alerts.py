@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from wayline.functions.codes import alert_subtype_code, alert_type_code
 from wayline.functions.text import extract_group, search, strip_ws
 from wayline.functions.timefuncs import millis_to_utc, utc_day, utc_hour
-from wayline.operators.common import bind
+from wayline.operators.common import bind_json_object, json_number
 
 # Pattern that selects alert lines: the line must end with 13 digits (the
 # pubMillis value) and a closing brace.
@@ -35,22 +35,17 @@ STUDY_COLUMNS = [
     "report_time_utc", "latitude", "longitude",
 ]
 
-_CORRUPT = "_corrupt_record"
-
 # Alert keys read from a line.  Every value is read as text and cast later,
 # so numeric text such as "7" is accepted and a bad value is reported instead
 # of hiding the whole record.
 ALERT_JSON_SCHEMA = T.StructType(
     [T.StructField(name, T.StringType()) for name in (
         "uuid", "city", "reportRating", "confidence", "reliability", "type",
-        "subtype", "roadType", "magvar", "street", "pubMillis", "location",
+        "subtype", "roadType", "magvar", "street", "pubMillis",
     )]
-    + [T.StructField(_CORRUPT, T.StringType())]
-)
-LOCATION_SCHEMA = T.StructType(
-    [T.StructField("x", T.StringType()), T.StructField("y", T.StringType())]
+    + [T.StructField("location", T.StructType(
+        [T.StructField("x", T.StringType()), T.StructField("y", T.StringType())]))]
 )
-_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT}
 
 # Integer keys that must hold an integer (or integer text) when present.
 _SMALLINT_KEYS = {
@@ -149,11 +144,6 @@ def lines_of_matching_files(lines: DataFrame, files: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- decoding
 
-def parse_alert(text: Column) -> Column:
-    """Parse one alert JSON object into a struct of text values."""
-    return F.from_json(text, ALERT_JSON_SCHEMA, _JSON_OPTIONS)
-
-
 def decode_alerts(lines: DataFrame, line_col: str = "line",
                   keep: tuple[str, ...] = ("line_id", "file_name", "line_no"),
                   raw_fields: tuple[str, ...] = ()) -> DataFrame:
@@ -165,9 +155,9 @@ def decode_alerts(lines: DataFrame, line_col: str = "line",
     ``raw_fields`` adds raw JSON values, such as 'type', as ``raw_<key>``.
     """
     keep = tuple(c for c in keep if c in lines.columns)
-    staged = _bind_parsed(lines, parse_alert(strip_ws(F.col(line_col))), list(keep))
+    staged = bind_json_object(lines, "_alert", strip_ws(F.col(line_col)), ALERT_JSON_SCHEMA, list(keep))
     alert = F.col("_alert")
-    cols = _decode_from_struct(alert, F.col("_loc"))
+    cols = _decode_from_struct(alert)
     extra = [alert[k].alias(f"raw_{k}") for k in raw_fields]
     return staged.select(
         *keep, *[cols[c].alias(c) for c in STUDY_COLUMNS], *extra,
@@ -175,18 +165,11 @@ def decode_alerts(lines: DataFrame, line_col: str = "line",
     )
 
 
-def _bind_parsed(df: DataFrame, parsed: Column, keep: list[str]) -> DataFrame:
-    """Bind the parsed alert as ``_alert`` and its parsed location as ``_loc``,
-    so each JSON text is parsed once per line."""
-    staged = bind(df, "_alert", parsed, keep)
-    return bind(staged, "_loc", F.from_json(F.col("_alert")["location"], LOCATION_SCHEMA))
-
-
-def _decode_from_struct(parsed: Column, location: Column) -> dict[str, Column]:
-    bad_json = parsed.isNull() | parsed[_CORRUPT].isNotNull()
+def _decode_from_struct(parsed: Column) -> dict[str, Column]:
+    bad_json = parsed.isNull()
     millis = parsed["pubMillis"].try_cast("bigint")
-    lon = location["x"].try_cast("double")
-    lat = location["y"].try_cast("double")
+    lon = json_number(parsed["location"]["x"])
+    lat = json_number(parsed["location"]["y"])
     numbers = {out: parsed[key].try_cast("smallint") for key, out in _SMALLINT_KEYS.items()}
     bad_number = F.lit(False)
     for key, out in _SMALLINT_KEYS.items():
@@ -263,31 +246,36 @@ def ingest_stats(lines: DataFrame, first_epoch: int = DEFAULT_FIRST_EPOCH,
                  last_epoch: int = DEFAULT_LAST_EPOCH,
                  file_regex: str = DEFAULT_PATTERN,
                  record_regex: str = DEFAULT_PATTERN) -> DataFrame:
-    """Counters of a study run in one row, computed in a single aggregation.
+    """Counters of a study run in one row.
 
     files, lines, jam_lines, kept_lines: the selected files and their lines;
     study_rows, study_uuids: decoded study rows and their distinct uuids.
+    Lines are counted per file, and files without a qualifying line are left
+    out of the sums, so that no line is joined with its file's verdict.
     """
-    files = matching_files(lines, file_regex, first_epoch, last_epoch)
-    staged = lines_of_matching_files(lines, files)
+    source = lines
+    if file_regex != record_regex:
+        source = lines_of_matching_files(lines, matching_files(lines, file_regex, first_epoch, last_epoch))
     study = qualifies(F.col("line"), record_regex, first_epoch, last_epoch)
-    parsed = F.when(study, parse_alert(strip_ws(F.col("line"))))
-    staged = staged.select("file_name", "line", is_jam_line(F.col("line")).alias("jam"))
-    staged = _bind_parsed(staged, parsed, ["file_name", "jam"])
-    cols = _decode_from_struct(F.col("_alert"), F.col("_loc"))
-    is_study = F.col("_alert").isNotNull() & cols["reject_reason"].isNull()
-    staged = staged.select(
-        "file_name", "jam", is_study.alias("study"),
-        F.when(is_study, cols["uuid"]).alias("study_uuid"),
-    )
-    return staged.agg(
-        F.count_distinct("file_name").alias("files"),
-        F.count(F.lit(1)).alias("lines"),
-        F.count_if("jam").alias("jam_lines"),
-        (F.count(F.lit(1)) - F.count_if("jam")).alias("kept_lines"),
-        F.count_if("study").alias("study_rows"),
-        F.count_distinct("study_uuid").alias("study_uuids"),
-    )
+    staged = source.select("file_name", "line", is_jam_line(F.col("line")).alias("jam"), study.alias("hit"))
+    staged = bind_json_object(staged, "_alert", F.when(F.col("hit"), strip_ws(F.col("line"))),
+                              ALERT_JSON_SCHEMA, ["file_name", "jam", "hit"])
+    cols = _decode_from_struct(F.col("_alert"))
+    rows = staged.select("file_name", "jam", "hit", cols["uuid"].alias("uuid"),
+                         (F.col("_alert").isNotNull() & cols["reject_reason"].isNull()).alias("study"))
+    per_file = rows.groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("lines"), F.count_if("jam").alias("jam_lines"),
+        F.count_if("study").alias("study_rows"), F.bool_or("hit").alias("hit"))
+    if file_regex == record_regex:
+        per_file = per_file.filter("hit")
+
+    def total(name: str) -> Column:
+        return F.coalesce(F.sum(name), F.lit(0))
+
+    return per_file.agg(
+        F.count(F.lit(1)).alias("files"), total("lines").alias("lines"), total("jam_lines").alias("jam_lines"),
+        (total("lines") - total("jam_lines")).alias("kept_lines"), total("study_rows").alias("study_rows"),
+    ).withColumn("study_uuids", rows.filter("study").agg(F.count_distinct("uuid")).scalar())
 
 
 def corpus_counts(lines: DataFrame) -> DataFrame:
@@ -299,7 +287,7 @@ def corpus_counts(lines: DataFrame) -> DataFrame:
 
 
 # Alert table spec checks: uuid shape and text lengths.
-UUID_PATTERN = r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}$"
+UUID_PATTERN = r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}\z"
 TEXT_LIMITS = {"city": 64, "street": 128}
 
 
@@ -351,18 +339,6 @@ def duplicates_report(duplicates: DataFrame) -> DataFrame:
             .select("line", F.flatten(F.transform("_files", lambda s: s["copies"])).alias("file_names")))
 
 
-def duplicates_report_rows(duplicates: DataFrame) -> DataFrame:
-    """The duplicates report as flat CSV rows (line, file_name), one per repeat.
-
-    This form never gathers one line's files into a single value, so it is
-    the one written to files.
-    """
-    return duplicates.select(
-        "line", "file_name",
-        F.explode(F.array_repeat(F.lit(1), F.col("repeats").cast("int"))).alias("_n"),
-    ).drop("_n")
-
-
 # ---------------------------------------------------------------- per alert
 
 def collapse_alerts(decoded: DataFrame) -> DataFrame:
@@ -388,17 +364,6 @@ def collapse_alerts(decoded: DataFrame) -> DataFrame:
             .select("uuid", "reports", "files", "first_file", "last_file", "_last.*"))
 
 
-def group_reports_by_uuid(decoded: DataFrame) -> DataFrame:
-    """Study rows clustered by uuid: every report of an alert is adjacent.
-
-    A global sort by (uuid, pub_millis, line_id) range-partitions the rows, so
-    a uuid with very many reports spans consecutive partitions instead of
-    filling one task.
-    """
-    order = [c for c in ("uuid", "pub_millis", "line_id", "file_name", "line_no") if c in decoded.columns]
-    return decoded.orderBy(*order)
-
-
 # ---------------------------------------------------------------- codes and counts
 
 def type_code_counts(decoded: DataFrame) -> DataFrame:
@@ -460,19 +425,17 @@ SUBTYPE_LAST_EPOCH = 1496966399
 _SUBTYPE_JSON_SCHEMA = T.StructType([
     T.StructField("subtype", T.StringType()),
     T.StructField("pubMillis", T.StringType()),
-    T.StructField(_CORRUPT, T.StringType()),
 ])
 
 
 def _bind_subtype_json(lines: DataFrame) -> DataFrame:
-    parsed = F.from_json(F.col("line"), _SUBTYPE_JSON_SCHEMA, _JSON_OPTIONS)
-    return bind(lines, "_p", parsed, ["file_name"])
+    return bind_json_object(lines, "_p", strip_ws(F.col("line")), _SUBTYPE_JSON_SCHEMA, ["file_name"])
 
 
 def _parsed_in_window(first_epoch: int, last_epoch: int) -> Column:
     parsed = F.col("_p")
-    ok = parsed.isNotNull() & parsed[_CORRUPT].isNull()
-    seconds = parsed["pubMillis"].try_cast("double") / 1000.0
+    ok = parsed.isNotNull()
+    seconds = json_number(parsed["pubMillis"]) / 1000.0
     in_window = (seconds >= first_epoch) & (seconds < last_epoch)
     return ok & F.coalesce(in_window, F.lit(False))
 
@@ -512,3 +475,23 @@ def subtype_files_regex_only(lines: DataFrame, subtypes=STUDY_SUBTYPES,
     """Files with a non-jam line matching one raw-text pattern, no parsing."""
     return (qualifying_lines(lines, pattern or subtype_pattern(subtypes), first_epoch, last_epoch)
             .select("file_name").distinct())
+
+
+# The file filters by name, each with its defaults.
+FILE_FILTERS = {
+    "capture_file_filter": matching_files,
+    "subtype_files_parsed": subtype_files_parsed,
+    "subtype_files_regex_parse": subtype_files_regex_parse,
+    "subtype_files_regex_only": subtype_files_regex_only,
+}
+
+
+def file_filter_report(lines: DataFrame, matched: dict[str, DataFrame]) -> DataFrame:
+    """Per filter: the files it examined and how many matched (``matched`` holds them)."""
+    examined = files_examined(lines).scalar()
+    counts = [files.agg(F.lit(name).alias("filter"), F.count(F.lit(1)).alias("files_matched"))
+              for name, files in matched.items()]
+    report = counts[0]
+    for count in counts[1:]:
+        report = report.unionByName(count)
+    return report.select("filter", examined.alias("files_examined"), "files_matched")

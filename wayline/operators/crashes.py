@@ -6,7 +6,7 @@ file; every column is NOT NULL.  The state code file has no header.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wayline.functions.timefuncs import crash_datetime
@@ -34,6 +34,17 @@ STATE_SPEC = parse_spec(STATE_SPEC_TEXT)
 
 CRASH_COLUMNS = [f.name.lower() for f in CRASH_SPEC] + ["crash_datetime"]
 
+# Clock zones by state code; all other states keep New York time.
+STATE_ZONES = {
+    "America/Chicago": (1, 5, 17, 19, 20, 22, 27, 28, 29, 31, 38, 40, 46, 47, 48, 55),
+    "America/Denver": (8, 16, 30, 35, 49, 56),
+    "America/Phoenix": (4,),
+    "America/Los_Angeles": (6, 32, 41, 53),
+    "America/Anchorage": (2,),
+    "Pacific/Honolulu": (15,),
+    "America/Puerto_Rico": (72, 78),
+}
+
 _LINE_KEYS = ("line_id", "file_name", "line_no")
 
 
@@ -51,6 +62,14 @@ def check_crash_lines(lines: DataFrame, max_year: int = 2015) -> DataFrame:
     return checked.withColumn("crash_datetime", stamp)
 
 
+def crash_zone(state: Column) -> Column:
+    """Clock zone of a crash's state code."""
+    zone = F.lit("America/New_York")
+    for name, codes in STATE_ZONES.items():
+        zone = F.when(state.isin(*codes), name).otherwise(zone)
+    return zone
+
+
 def loaded_crashes(checked: DataFrame) -> DataFrame:
     """Valid crash rows: the 52 typed columns and ``crash_datetime``."""
     return checked.filter(F.size("reasons") == 0).select(*CRASH_COLUMNS)
@@ -77,18 +96,10 @@ def state_rejects(checked: DataFrame) -> DataFrame:
     return checked.filter(F.size("reasons") > 0).select(*keep, "reasons")
 
 
-# Largest state table joined by broadcast.
-STATE_BROADCAST_MAX_ROWS = 100_000
-
-
-def _maybe_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    return F.broadcast(df) if df.count() <= max_rows else df
-
-
 def with_state_name(crashes: DataFrame, states: DataFrame) -> DataFrame:
     """Each crash paired with every state row of its code; crashes without
-    one keep a NULL name.  The state table is broadcast after a row count."""
-    names = _maybe_broadcast(states.select("code", "statename"), STATE_BROADCAST_MAX_ROWS)
+    one keep a NULL name."""
+    names = states.select("code", "statename")
     return crashes.join(names, crashes["state"] == names["code"], "left").drop("code")
 
 
@@ -101,7 +112,6 @@ def counts_by_state(crashes: DataFrame, states: DataFrame) -> DataFrame:
         F.count_if(F.col("drunk_dr") > 0).alias("drunk_crashes"),
     )
     names = states.groupBy("code").agg(F.min("statename").alias("statename"))
-    names = _maybe_broadcast(names, STATE_BROADCAST_MAX_ROWS)
     joined = per_state.join(names, per_state["state"] == names["code"], "left")
     return joined.select("state", "statename", "crashes", "fatalities", "drunk_crashes")
 

@@ -16,10 +16,6 @@ from pyspark.sql import functions as F
 from wayline.functions.geodesy import (ellipsoid_distance_nm, normal_angle_bound,
                                        unit_normal)
 
-# Largest ring-cell table that is broadcast to every executor; larger ones are
-# joined with a shuffle.
-RING_BROADCAST_MAX_ROWS = 200_000
-
 # Default grid cell of the point-in-polygon join, in degrees.
 RING_CELL_DEGREES = 1.0
 
@@ -37,10 +33,9 @@ def last_point_per_id(points: DataFrame, id_col: str = "apt_id",
     """One row per id: the row read last (greatest ``order_col``) wins, even
     when its coordinates are NULL or out of range.  Partial aggregation keeps
     a repeated id to one row per partition before the shuffle."""
-    latest = F.max(F.struct(F.col(order_col), F.col("lat"), F.col("lon")))
-    return (points.groupBy(id_col).agg(latest.alias("_p"))
-            .select(id_col, F.col(f"_p.{order_col}").alias(order_col),
-                    F.col("_p.lat").alias("lat"), F.col("_p.lon").alias("lon")))
+    return points.groupBy(id_col).agg(
+        F.max(order_col).alias(order_col),
+        *[F.max_by(c, order_col).alias(c) for c in ("lat", "lon")])
 
 
 def current_points(points: DataFrame) -> DataFrame:
@@ -208,19 +203,15 @@ def ring_cells(rings: DataFrame, cell_deg: float = RING_CELL_DEGREES) -> DataFra
 
 
 def points_in_rings(points: DataFrame, rings: DataFrame, id_cols: list[str],
-                    cell_deg: float = RING_CELL_DEGREES,
-                    broadcast_max_rows: int = RING_BROADCAST_MAX_ROWS) -> DataFrame:
+                    cell_deg: float = RING_CELL_DEGREES) -> DataFrame:
     """Pair each point (``lon``, ``lat``) with every ring containing it.
 
     Rings are expanded to the grid cells of their bounding boxes and joined
-    to the points' cells, then tested exactly.  The ring-cell table is
-    broadcast only after counting it against ``broadcast_max_rows``;
-    otherwise both sides are shuffled on the cell.
+    to the points' cells, then tested exactly.  Spark broadcasts the
+    ring-cell table or shuffles both sides, by their sizes in bytes.
     Output: ``id_cols``, lon, lat, ring_code, state.
     """
     cells = ring_cells(rings, cell_deg)
-    if cells.count() <= broadcast_max_rows:
-        cells = F.broadcast(cells)
     pts = points.filter(F.col("lon").isNotNull() & F.col("lat").isNotNull()).select(
         *id_cols, "lon", "lat",
         F.floor(F.col("lon") / cell_deg).alias("_gx"),
@@ -253,5 +244,5 @@ def space_time_join(left: DataFrame, right: DataFrame, max_nm: float, window_sec
         "time_bucket", bucket(f"other_{time_col}"))
     pairs = proximity_join(lhs, rhs, max_nm, left_id=left_id, right_id=right_id,
                            exclude_same_id=False, extra_keys=("time_bucket",))
-    gap = F.abs(F.unix_seconds(F.col(time_col)) - F.unix_seconds(F.col(f"other_{time_col}")))
-    return pairs.filter(gap <= window_seconds)
+    gap = F.abs(F.unix_micros(F.col(time_col)) - F.unix_micros(F.col(f"other_{time_col}")))
+    return pairs.filter(gap <= window_seconds * 1_000_000)

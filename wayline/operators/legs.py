@@ -13,9 +13,6 @@ from pyspark.sql import functions as F
 # Distance tolerance of the quality check, in miles (or percent).
 DEFAULT_TOLERANCE = 15.0
 
-# Largest roster joined by broadcast.
-ROSTER_BROADCAST_MAX_ROWS = 100_000
-
 LEG_COLUMNS = ["leg_id", "railroad", "orig_splc_or_rule260", "dest_splc_or_rule260", "freq",
                "wb_median_miles", "flow_dist_miles"]
 
@@ -30,14 +27,9 @@ FLAGGED_HEADER = ["Railroad", "Leg Origin", "Leg Destination", "Frequency", "Way
                   "Flowed Distance"]
 
 
-def _small(df: DataFrame, max_rows: int = ROSTER_BROADCAST_MAX_ROWS) -> DataFrame:
-    return F.broadcast(df) if df.count() <= max_rows else df
-
-
 def roster_legs(legs: DataFrame, roster: DataFrame) -> DataFrame:
-    """Legs of railroads on the roster (exact text), via a semi join against
-    the roster, broadcast after a row count."""
-    return legs.join(_small(roster.select("railroad").distinct()), "railroad", "left_semi")
+    """Legs of railroads on the roster (exact text), via a semi join."""
+    return legs.join(roster.select("railroad").distinct(), "railroad", "left_semi")
 
 
 def leg_flag(tolerance: float = DEFAULT_TOLERANCE, mode: str = "miles") -> Column:
@@ -121,11 +113,11 @@ def legs_for_roster(legs: DataFrame, roster: DataFrame) -> DataFrame:
     """Every roster row paired with each of its railroad's legs; a railroad
     without legs gets one row with NULL leg columns.
 
-    Written as an inner join against the broadcast roster plus the roster
+    Written as an inner join against the roster plus the roster
     rows missing from the (small) set of railroads that have legs, so the
     legs are never shuffled by railroad, whose sizes are very uneven.
     """
-    small_roster = _small(roster.select("position", "railroad"))
+    small_roster = roster.select("position", "railroad")
     matched = legs.join(small_roster, "railroad", "inner")
     with_legs = legs.select("railroad").distinct()
     missing = roster.select("position", "railroad").join(with_legs, "railroad", "left_anti")

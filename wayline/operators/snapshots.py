@@ -13,28 +13,27 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wayline.functions.codes import road_type_label
-from wayline.operators.common import bind
+from wayline.operators.common import bind, bind_json_object, json_number
 from wayline.functions.timefuncs import (DEFAULT_LOCAL_ZONE, fractional_hour, monday_weekday,
                                          safe_date, to_local_time)
 
-_CORRUPT = "_corrupt_record"
 _S = T.StringType()
 
 ALERT_KEYS = ["uuid", "city", "street", "type", "subtype", "reportRating", "confidence",
               "reliability", "roadType", "magvar", "nThumbsUp", "pubMillis"]
 
+ALERT_SCHEMA = T.StructType(
+    [T.StructField(k, _S) for k in ALERT_KEYS]
+    + [T.StructField("location", T.StructType([T.StructField("x", _S), T.StructField("y", _S)]))])
+
+# Alerts stay text at first, so that an odd one cannot spoil its document.
 SNAPSHOT_SCHEMA = T.StructType([
-    T.StructField("alerts", T.ArrayType(T.StructType(
-        [T.StructField(k, _S) for k in ALERT_KEYS]
-        + [T.StructField("location", T.StructType([T.StructField("x", _S), T.StructField("y", _S)]))]
-    ))),
+    T.StructField("alerts", T.ArrayType(_S)),
     T.StructField("startTime", _S),
     T.StructField("endTime", _S),
     T.StructField("startTimeMillis", _S),
     T.StructField("endTimeMillis", _S),
-    T.StructField(_CORRUPT, _S),
 ])
-_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT}
 
 # Output columns of a flattened alert row.
 FLAT_COLUMNS = [
@@ -96,9 +95,8 @@ def list_archive(snapshots: DataFrame, prefix: str = "") -> DataFrame:
 
 def parse_documents(docs: DataFrame, body_col: str = "body") -> DataFrame:
     """Add ``doc`` (the parsed document) and ``parsed`` (whether it parsed)."""
-    doc = F.from_json(F.col(body_col), SNAPSHOT_SCHEMA, _JSON_OPTIONS)
-    staged = bind(docs, "doc", doc)
-    return staged.withColumn("parsed", F.col("doc").isNotNull() & F.col(f"doc.{_CORRUPT}").isNull())
+    staged = bind_json_object(docs, "doc", F.col(body_col), SNAPSHOT_SCHEMA)
+    return staged.withColumn("parsed", F.col("doc").isNotNull())
 
 
 def document_rejects(parsed_docs: DataFrame) -> DataFrame:
@@ -117,8 +115,8 @@ def _alert_columns(a: Column) -> list[Column]:
         a["magvar"].try_cast("int").alias("magvar"),
         a["nThumbsUp"].try_cast("int").alias("n_thumbs_up"),
         a["pubMillis"].try_cast("bigint").alias("pub_millis"),
-        a["location"]["x"].try_cast("double").alias("lon"),
-        a["location"]["y"].try_cast("double").alias("lat"),
+        json_number(a["location"]["x"]).alias("lon"),
+        json_number(a["location"]["y"]).alias("lat"),
     ]
 
 
@@ -127,12 +125,13 @@ def flatten_snapshots(parsed_docs: DataFrame) -> DataFrame:
     carrying the document's time range; values as given, NULL when absent."""
     ok = parsed_docs.filter(F.col("parsed"))
     exploded = ok.select(
-        "object_key", F.posexplode("doc.alerts").alias("alert_index", "_a"),
+        "object_key", F.posexplode("doc.alerts").alias("alert_index", "_text"),
         F.col("doc.startTime").alias("start_time"), F.col("doc.endTime").alias("end_time"),
         F.col("doc.startTimeMillis").try_cast("bigint").alias("start_time_millis"),
         F.col("doc.endTimeMillis").try_cast("bigint").alias("end_time_millis"),
     )
-    return exploded.select(
+    parsed = bind(exploded, "_a", F.from_json("_text", ALERT_SCHEMA))
+    return parsed.select(
         "object_key", F.col("alert_index").cast("int").alias("alert_index"),
         *_alert_columns(F.col("_a")),
         "start_time", "end_time", "start_time_millis", "end_time_millis",
@@ -255,7 +254,7 @@ def counts_by_region_day(parsed_docs: DataFrame) -> DataFrame:
         F.count_if(first_row).alias("documents"),
         F.count_if(first_row & F.col("parsed")).alias("parsed_documents"),
         F.count("_i").alias("alerts"),
-        F.count_distinct(F.col("_a.uuid")).alias("uuids"),
+        F.count_distinct(F.get_json_object("_a", "$.uuid")).alias("uuids"),
     )
 
 

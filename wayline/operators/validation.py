@@ -69,13 +69,14 @@ def parse_spec(text: str) -> list[Field]:
     return fields
 
 
-_INTEGER = r"^-?[0-9]+$"
-_NUMBER = r"^-?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+# \z is the end of the text; $ would also match before a final line break.
+_INTEGER = r"^-?[0-9]+\z"
+_NUMBER = r"^-?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 
 def _decimal_pattern(precision: int, scale: int) -> str:
     whole = precision - scale
-    return r"^-?([0-9]{1,%d}(\.[0-9]{0,%d})?|\.[0-9]{1,%d})$" % (whole, scale, scale)
+    return r"^-?([0-9]{1,%d}(\.[0-9]{0,%d})?|\.[0-9]{1,%d})\z" % (whole, scale, scale)
 
 
 def field_check(field: Field, value: Column, label: str | None = None) -> tuple[Column, Column]:
@@ -145,13 +146,3 @@ def enforce_delimited(lines: DataFrame, spec: list[Field], line_col: str = "line
     reasons = F.when(~count_ok, F.array(F.lit("field_count"))).otherwise(
         F.sort_array(F.array_distinct(F.array_compact(F.array(*codes)))))
     return staged.select(*keep, *typed, reasons.alias("reasons"))
-
-
-def valid_rows(checked: DataFrame) -> DataFrame:
-    """Rows with no violation, without the ``reasons`` column."""
-    return checked.filter(F.size("reasons") == 0).drop("reasons")
-
-
-def rejected_rows(checked: DataFrame, keep: list[str]) -> DataFrame:
-    """Rows with at least one violation: ``keep`` columns and ``reasons``."""
-    return checked.filter(F.size("reasons") > 0).select(*keep, "reasons")

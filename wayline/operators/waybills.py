@@ -245,8 +245,8 @@ def strip_blanks(value: Column) -> Column:
 
 
 # Number shapes after stripping: digits only; digits with an optional point.
-_INTEGER_TEXT = "^[0-9]+$"
-_FLOAT_TEXT = "^([0-9]+[.]?[0-9]*|[.][0-9]+)$"
+_INTEGER_TEXT = r"^[0-9]+\z"
+_FLOAT_TEXT = r"^([0-9]+[.]?[0-9]*|[.][0-9]+)\z"
 
 
 def _q(name: str) -> str:
@@ -270,8 +270,8 @@ def _reasons_sql() -> str:
         f"'nullable', {str(f.nullable).lower()}, 'v', {_q('_v_' + f.name)})"
         for f in WAYBILL_LAYOUT if f.kind != "s")
     code = ("CASE WHEN e.v = '' THEN (CASE WHEN NOT e.nullable THEN concat(e.name, ':missing') END) "
-            f"WHEN NOT (CASE WHEN e.is_int THEN e.v RLIKE '{_INTEGER_TEXT}' "
-            f"ELSE e.v RLIKE '{_FLOAT_TEXT}' END) THEN concat(e.name, ':not_number') END")
+            f"WHEN NOT (CASE WHEN e.is_int THEN e.v RLIKE r'{_INTEGER_TEXT}' "
+            f"ELSE e.v RLIKE r'{_FLOAT_TEXT}' END) THEN concat(e.name, ':not_number') END")
     return (f"CASE WHEN _short THEN array('short_record') ELSE "
             f"sort_array(array_distinct(array_compact(transform(array({items}), e -> {code})))) END "
             "AS reasons")

@@ -15,7 +15,7 @@ from wayline.tables import read_table
 
 
 def capture_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "alert_lines", spread_rows=True)
+    return read_table(spark, data_dir, "alert_lines")
 
 
 def _decoded(spark: SparkSession, data_dir: str, raw_fields=()) -> DataFrame:
@@ -110,6 +110,21 @@ def subtype_files_regex_only(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.subtype_files_regex_only(capture_lines(spark, data_dir))
 
 
+def file_filter_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many capture files each file filter examined and matched."""
+    lines = capture_lines(spark, data_dir)
+    return A.file_filter_report(lines, {name: find(lines) for name, find in A.FILE_FILTERS.items()})
+
+
+def run_file_filters(lines: DataFrame, out_dir: str) -> DataFrame:
+    """Write the files that each filter matches to ``out_dir/<filter>`` and return the report."""
+    matched = {}
+    for name, find in A.FILE_FILTERS.items():
+        find(lines).write.mode("overwrite").parquet(f"{out_dir}/{name}")
+        matched[name] = lines.sparkSession.read.parquet(f"{out_dir}/{name}")
+    return A.file_filter_report(lines, matched)
+
+
 def in_file_duplicate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Non-jam lines repeated inside one file, with the repeat count."""
     return A.in_file_duplicates(capture_lines(spark, data_dir))
@@ -195,6 +210,9 @@ def run_alert_study(lines: DataFrame, out_dir: str,
     A.lines_of_matching_files(lines, files).write.mode("overwrite").parquet(out.staged_subset)
     staged = spark.read.parquet(out.staged_subset)
     decoded = A.decode_alerts(A.qualifying_lines(staged, record_regex, first_epoch, last_epoch))
+    # Decoded once; the study file, its rejects and the quarantine read the result.
+    decoded.write.mode("overwrite").parquet(f"{out_dir}/decoded")
+    decoded = spark.read.parquet(f"{out_dir}/decoded")
     zone = spark.conf.get("spark.sql.session.timeZone")
     write_study_file(A.decoded_alerts(decoded), out.study_file, out.study_rejects, session_zone=zone)
     write_json_lines(A.alert_rejects(decoded), out.decode_rejects)

@@ -13,7 +13,7 @@ from wayline.tables import read_table
 
 
 def _checked(spark: SparkSession, data_dir: str) -> DataFrame:
-    return W.check_records(read_table(spark, data_dir, "waybill_records", spread_rows=True))
+    return W.check_records(read_table(spark, data_dir, "waybill_records"))
 
 
 def load_waybills(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,7 +26,7 @@ def waybill_record_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def waybill_key_fields_tsv(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = W.key_field_rows(read_table(spark, data_dir, "waybill_records", spread_rows=True))
+    rows = W.key_field_rows(read_table(spark, data_dir, "waybill_records"))
     return rows.filter(~F.col("rejected")).drop("rejected")
 
 
@@ -54,7 +54,7 @@ def waybill_flow_totals(spark: SparkSession, data_dir: str, measure: str = "expa
 
 
 def _legs(spark, data_dir):
-    return read_table(spark, data_dir, "route_legs", spread_rows=True), read_table(spark, data_dir, "railroad_roster")
+    return read_table(spark, data_dir, "route_legs"), read_table(spark, data_dir, "railroad_roster")
 
 
 def flag_route_legs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,10 +96,11 @@ def run_load_waybills(records: DataFrame, table: str, rejects_dir: str,
     return audit
 
 
-def fixed_width_to_tsv(records: DataFrame, path: str) -> int:
+def fixed_width_to_tsv(records: DataFrame, path: str, rejects_path: str | None = None) -> int:
     """Write the 37 key fields as a tab-delimited file with a header.
 
-    Short records and records with a tab in a key field are not written.
+    Short records and records with a tab in a key field go to ``rejects_path``
+    instead, as JSON lines with the reason.
     Returns the number of records written, counted while writing.
     """
     from pyspark.sql import Observation
@@ -109,6 +110,11 @@ def fixed_width_to_tsv(records: DataFrame, path: str) -> int:
     seen = Observation("tsv")
     counted = kept.observe(seen, F.count(F.lit(1)).alias("records"))
     write_with_header_rows(counted, [W.KEY_FIELDS], path, delimiter="\t", quoting=False)
+    if rejects_path:
+        short = F.length("record") < W.RECORD_LENGTH
+        rejected = W.key_field_rows(records.withColumn(
+            "record_id", F.struct("record_id", F.when(short, "short_record").otherwise("tab_in_field").alias("reason"))))
+        write_json_lines(rejected.filter("rejected").select("record_id.*"), rejects_path)
     return int(seen.get["records"])
 
 

@@ -12,12 +12,9 @@ from wayline.operators.geo import inside_ring, region_rings
 from wayline.sinks.files import write_json_lines, write_with_header_rows
 from wayline.tables import read_table
 
-# Largest ring table broadcast for the out-of-region check.
-RING_BROADCAST_MAX_ROWS = 100_000
-
 
 def snapshot_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "feed_snapshots", spread_rows=True)
+    return read_table(spark, data_dir, "feed_snapshots")
 
 
 def _flat(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,16 +85,14 @@ def snapshot_counts_by_region_day(spark: SparkSession, data_dir: str) -> DataFra
 def snapshot_alerts_outside_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Snapshot alerts lying outside the ring of the region that returned them.
 
-    Ring codes are unique, so each alert meets at most one ring.  The ring
-    table is counted and broadcast when small; the left join keeps alerts of
+    Ring codes are unique, so each alert meets at most one ring.  The
+    left join keeps alerts of
     regions without a ring, which are all reported.
     """
     flat = _flat(spark, data_dir).filter(F.col("lon").isNotNull() & F.col("lat").isNotNull())
     flat = flat.withColumn("region", S.key_state(F.col("object_key")))
     rings = region_rings(read_table(spark, data_dir, "region_polygons")).select(
         F.col("ring_code").alias("region"), "edges")
-    if rings.count() <= RING_BROADCAST_MAX_ROWS:
-        rings = F.broadcast(rings)
     joined = flat.join(rings, "region", "left")
     inside = F.coalesce(inside_ring(F.col("lon"), F.col("lat"), F.col("edges")), F.lit(False))
     return joined.filter(~inside).select("object_key", "alert_index", "uuid", "lon", "lat")

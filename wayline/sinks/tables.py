@@ -16,7 +16,3 @@ def replace_table(df: DataFrame, table_name: str, replace: bool = True,
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.saveAsTable(table_name)
-
-
-def table_exists(spark, table_name: str) -> bool:
-    return spark.catalog.tableExists(table_name)
