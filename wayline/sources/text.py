@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 # A field separator that does not occur in text records, so that the CSV
@@ -32,18 +32,22 @@ def scan_lines(spark: SparkSession, path: str, encoding: str = "UTF-8") -> DataF
 def scan_delimited(spark: SparkSession, path: str, first_row: int = 2) -> DataFrame:
     """Read comma-, tab- or pipe-delimited files line by line.
 
-    Returns ``file_name, line_no, line`` with line numbers per file (each file
-    is read whole, which suits load files of moderate size).  Lines before
-    ``first_row`` (the header when it is 2) are dropped.  Splitting and type
-    checks are done by ``wayline.operators.validation``.
+    Returns ``file_name, line_no, line`` with line numbers per file.  Lines
+    before ``first_row`` (the header when it is 2) are dropped.  Splitting and
+    type checks are done by ``wayline.operators.validation``.
+
+    A large file is read in blocks by several tasks.  The lines of each block
+    are counted first; a line's number is its place in the block plus the
+    lines of the blocks before it.
     """
-    files = spark.read.text(path, wholetext=True).select(
-        F.col("_metadata.file_name").alias("file_name"),
-        F.split(F.col("value"), "\r?\n").alias("_lines"),
-    )
-    exploded = files.select("file_name", F.size("_lines").alias("_n"),
-                            F.posexplode("_lines").alias("_pos", "line"))
-    last_empty = (F.col("_pos") == F.col("_n") - 1) & (F.col("line") == "")
-    return (exploded.filter(~last_empty)
-            .select("file_name", (F.col("_pos") + 1).cast("int").alias("line_no"), "line")
+    lines = spark.read.text(path, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("_path"), F.col("_metadata.file_name").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_row"), F.regexp_replace("value", r"\r\z", "").alias("line"))
+    before = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = (lines.groupBy("_path", "_block").agg(F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_n"))
+              .select("_path", "_block", (F.coalesce(F.sum("_n").over(before), F.lit(0)) - F.col("_first") + 1)
+                      .alias("_shift")))
+    return (lines.join(blocks, ["_path", "_block"])
+            .select("file_name", (F.col("_row") + F.col("_shift")).cast("int").alias("line_no"), "line")
             .filter(F.col("line_no") >= first_row))
