@@ -29,6 +29,9 @@ CASES = [
     (C.alert_subtype_codes, C.SUBTYPE_CODE_COUNTS_SQL),
     (C.alert_counts_by_dimension, C.ALERT_COUNTS_SQL),
     (C.alert_region_counts, C.REGION_ALERT_COUNTS_SQL),
+    (C.file_filter_report, C.FILE_FILTER_REPORT_SQL),
+    (C.alert_state_history, C.ALERT_HISTORY_SQL),
+    (C.alert_study_quoted_file, C.STUDY_ROWS_SQL),
 ]
 
 

@@ -8,7 +8,7 @@ runs only on the lines that can still qualify.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -364,6 +364,25 @@ def collapse_alerts(decoded: DataFrame) -> DataFrame:
             .select("uuid", "reports", "files", "first_file", "last_file", "_last.*"))
 
 
+def alert_history(decoded: DataFrame) -> DataFrame:
+    """One row per uuid and version of its reported state, in capture order.
+
+    A version is a run of reports that agree in every decoded column (NULL
+    equals NULL); a state that returns after a change is a new version.
+    """
+    state = [c for c in STUDY_COLUMNS if c != "uuid"]
+    captured = Window.partitionBy("uuid").orderBy("file_name", "line_no", "line_id")
+    rows = decoded.filter(F.col("uuid").isNotNull()).withColumn("_state", F.struct(*state))
+    changed = ~F.lag("_state").over(captured).eqNullSafe(F.col("_state"))
+    until_now = captured.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    versions = (rows.withColumn("_changed", changed.cast("bigint"))
+                .withColumn("version", F.sum("_changed").over(until_now)))
+    return (versions.groupBy("uuid", "version", *state)
+            .agg(F.count(F.lit(1)).alias("reports"), F.min("file_name").alias("first_file"),
+                 F.max("file_name").alias("last_file"))
+            .select("uuid", "version", "reports", "first_file", "last_file", *state))
+
+
 # ---------------------------------------------------------------- codes and counts
 
 def type_code_counts(decoded: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from wayline.functions.geodesy import (ellipsoid_distance_nm, normal_angle_bound,
                                        unit_normal)
+from wayline.operators.common import bind
 
 # Default grid cell of the point-in-polygon join, in degrees.
 RING_CELL_DEGREES = 1.0
@@ -204,24 +205,30 @@ def ring_cells(rings: DataFrame, cell_deg: float = RING_CELL_DEGREES) -> DataFra
 
 def points_in_rings(points: DataFrame, rings: DataFrame, id_cols: list[str],
                     cell_deg: float = RING_CELL_DEGREES) -> DataFrame:
-    """Pair each point (``lon``, ``lat``) with every ring containing it.
+    """Pair each point (``lon``, ``lat``) with every state that has a ring containing it.
 
-    Rings are expanded to the grid cells of their bounding boxes and joined
-    to the points' cells, then tested exactly.  Spark broadcasts the
-    ring-cell table or shuffles both sides, by their sizes in bytes.
-    Output: ``id_cols``, lon, lat, ring_code, state.
+    Each grid cell lists the rings whose bounding boxes touch it.  A point
+    meets one cell and is tested against that list, so a state with several
+    rings around the point comes out once, without removing repeats later.
+    Spark broadcasts the cells or shuffles both sides, by their sizes in bytes.
+    Output: ``id_cols``, lon, lat, state.
     """
-    cells = ring_cells(rings, cell_deg)
+    ring = F.struct("state", "edges", "min_lon", "max_lon", "min_lat", "max_lat")
+    cells = ring_cells(rings, cell_deg).groupBy("_gx", "_gy").agg(F.collect_list(ring).alias("_rings"))
     pts = points.filter(F.col("lon").isNotNull() & F.col("lat").isNotNull()).select(
         *id_cols, "lon", "lat",
         F.floor(F.col("lon") / cell_deg).alias("_gx"),
         F.floor(F.col("lat") / cell_deg).alias("_gy"),
     )
-    joined = pts.join(cells, ["_gx", "_gy"], "inner")
-    box = (F.col("lon").between(F.col("min_lon"), F.col("max_lon"))
-           & F.col("lat").between(F.col("min_lat"), F.col("max_lat")))
-    hit = box & inside_ring(F.col("lon"), F.col("lat"), F.col("edges"))
-    return joined.filter(hit).select(*id_cols, "lon", "lat", "ring_code", "state")
+
+    def holds_point(r: Column) -> Column:
+        return (F.col("lon").between(r["min_lon"], r["max_lon"]) & F.col("lat").between(r["min_lat"], r["max_lat"])
+                & inside_ring(F.col("lon"), F.col("lat"), r["edges"]))
+
+    states = F.array_distinct(F.transform(F.filter("_rings", holds_point), lambda r: r["state"]))
+    keep = [*id_cols, "lon", "lat"]
+    found = bind(pts.join(cells, ["_gx", "_gy"]), "_states", states, keep=keep)
+    return found.select(*keep, F.explode("_states").alias("state"))
 
 
 def space_time_join(left: DataFrame, right: DataFrame, max_nm: float, window_seconds: int,

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from wayline.functions.codes import ALERT_SUBTYPES, ALERT_TYPES
 from wayline.operators import alerts as A
 from wayline.operators.geo import points_in_rings, region_rings
-from wayline.sinks.files import write_duplicates_report, write_json_lines, write_study_file
+from wayline.session import new_work_dir
+from wayline.sinks.files import (read_quoted_file, write_duplicates_report, write_json_lines,
+                                 write_quoted_file, write_study_file)
 from wayline.tables import read_table
 
 
@@ -140,6 +142,17 @@ def collapse_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.collapse_alerts(A.decoded_alerts(_decoded(spark, data_dir)))
 
 
+def alert_state_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each alert's reported state, in capture order."""
+    return A.alert_history(A.decoded_alerts(_decoded(spark, data_dir)))
+
+
+def alert_study_quoted_file(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+    """The study rows, written as a quoted file and read back from it."""
+    study = A.alert_study(capture_lines(spark, data_dir))
+    return run_quoted_study(study, new_work_dir(spark, "quoted-study"), strict)
+
+
 def alert_type_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     decoded = A.decoded_alerts(_decoded(spark, data_dir, raw_fields=("type",)))
     return A.type_code_counts(decoded)
@@ -163,11 +176,9 @@ def approx_distinct_alerts_by_day(spark: SparkSession, data_dir: str) -> DataFra
 def alert_region_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decoded alerts inside each state's query rings, with distinct uuids."""
     decoded = A.decoded_alerts(_decoded(spark, data_dir)).select(
-        "line_id", "uuid", F.col("longitude").alias("lon"), F.col("latitude").alias("lat"))
+        "uuid", F.col("longitude").alias("lon"), F.col("latitude").alias("lat"))
     rings = region_rings(read_table(spark, data_dir, "region_polygons"))
-    inside = points_in_rings(decoded, rings, id_cols=["line_id", "uuid"])
-    per_state = (inside.select("state", "line_id", "uuid").dropDuplicates(["state", "line_id"])
-                 .groupBy("state")
+    per_state = (points_in_rings(decoded, rings, id_cols=["uuid"]).groupBy("state")
                  .agg(F.count(F.lit(1)).alias("alerts"), F.count_distinct("uuid").alias("uuids")))
     states = rings.select("state").distinct()
     return (states.join(per_state, "state", "left")
@@ -221,6 +232,26 @@ def run_alert_study(lines: DataFrame, out_dir: str,
     return out
 
 
+def run_quoted_study(study: DataFrame, out_dir: str, strict: bool = False) -> DataFrame:
+    """Write ``A.alert_study`` rows to ``out_dir/study``, any text included, and read them back.
+
+    Qualifying lines that do not decode go to ``out_dir/decode_rejects``.
+    With ``strict`` the first of them raises an error instead, and no study
+    is written.  Rows of one uuid are adjacent.
+    """
+    spark = study.sparkSession
+    study.write.mode("overwrite").parquet(f"{out_dir}/decoded")
+    decoded = spark.read.parquet(f"{out_dir}/decoded")
+    rejects = A.alert_rejects(decoded)
+    bad = rejects.orderBy("file_name", "line_no").first() if strict else None
+    if bad:
+        raise ValueError(f"{bad.file_name}, line {bad.line_no} does not decode: {bad.reason}")
+    write_json_lines(rejects, f"{out_dir}/decode_rejects")
+    rows = A.decoded_alerts(decoded).select(*A.STUDY_COLUMNS)
+    write_quoted_file(rows.orderBy("uuid", "pub_millis"), f"{out_dir}/study")
+    return read_quoted_file(spark, f"{out_dir}/study", rows.schema)
+
+
 def store_captures(lines: DataFrame, table: str, buckets: int = 64, replace: bool = True) -> None:
     """Store capture lines as a table bucketed and sorted by ``file_name``.
 
@@ -423,6 +454,14 @@ SELECT DISTINCT file_name FROM (
 ) WHERE {_sql_window('pub_millis', A.SUBTYPE_FIRST_EPOCH, A.SUBTYPE_LAST_EPOCH)}
 """
 
+FILE_FILTER_REPORT_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS filter, (SELECT count(DISTINCT file_name) FROM alert_lines) AS files_examined, "
+    f"count(*) AS files_matched FROM ({files})"
+    for name, files in (
+        ("capture_file_filter", MATCHING_FILES_SQL), ("subtype_files_parsed", SUBTYPE_FILES_PARSED_SQL),
+        ("subtype_files_regex_parse", SUBTYPE_FILES_REGEX_PARSE_SQL),
+        ("subtype_files_regex_only", SUBTYPE_FILES_REGEX_ONLY_SQL)))
+
 IN_FILE_DUPLICATES_SQL = """
 SELECT file_name, line, count(*) - 1 AS repeats
 FROM alert_lines WHERE NOT contains(line, 'jams')
@@ -451,6 +490,25 @@ SELECT r.uuid, reports, files, first_file, last_file, pub_millis, alert_type, al
 FROM ranked r JOIN files f ON r.uuid = f.uuid WHERE rn = 1
 """
 
+_SQL_STATE_COLUMNS = ", ".join(c for c in A.STUDY_COLUMNS if c != "uuid")
+ALERT_HISTORY_SQL = f"""
+WITH src AS (SELECT * FROM alert_lines), {_SQL_DECODE},
+numbered AS (
+  SELECT *, row({_SQL_STATE_COLUMNS})::VARCHAR AS state,
+         row_number() OVER (PARTITION BY uuid ORDER BY file_name, line_no, line_id) AS n
+  FROM decoded WHERE uuid IS NOT NULL
+),
+marked AS (
+  SELECT *, (n = 1 OR state <> lag(state) OVER (PARTITION BY uuid ORDER BY n))::INT AS changed FROM numbered
+),
+versions AS (
+  SELECT *, CAST(sum(changed) OVER (PARTITION BY uuid ORDER BY n) AS BIGINT) AS version FROM marked
+)
+SELECT uuid, version, count(*) AS reports, min(file_name) AS first_file, max(file_name) AS last_file,
+       {_SQL_STATE_COLUMNS}
+FROM versions GROUP BY uuid, version, {_SQL_STATE_COLUMNS}
+"""
+
 TYPE_CODE_COUNTS_SQL = f"""
 WITH src AS (SELECT * FROM alert_lines), {_SQL_DECODE}
 SELECT type_text, any_value(alert_type) AS alert_type, count(*) AS lines
@@ -496,13 +554,14 @@ edges AS (
 REGION_ALERT_COUNTS_SQL = f"""
 WITH src AS (SELECT * FROM alert_lines), {_SQL_DECODE}, {_SQL_RINGS.strip()},
 inside AS (
-  SELECT d.line_id, d.uuid, e.ring_code, e.st
-  FROM decoded d JOIN edges e ON (e.alat > d.latitude) <> (e.blat > d.latitude)
+  SELECT d.row_no, d.uuid, e.ring_code, e.st
+  FROM (SELECT *, row_number() OVER () AS row_no FROM decoded) d
+  JOIN edges e ON (e.alat > d.latitude) <> (e.blat > d.latitude)
   WHERE d.longitude < e.alon + (d.latitude - e.alat) * (e.blon - e.alon) / (e.blat - e.alat)
-  GROUP BY d.line_id, d.uuid, e.ring_code, e.st HAVING count(*) % 2 = 1
+  GROUP BY d.row_no, d.uuid, e.ring_code, e.st HAVING count(*) % 2 = 1
 ),
 per_state AS (
-  SELECT st, count(DISTINCT line_id) AS alerts, count(DISTINCT uuid) AS uuids FROM inside GROUP BY st
+  SELECT st, count(DISTINCT row_no) AS alerts, count(DISTINCT uuid) AS uuids FROM inside GROUP BY st
 )
 SELECT s.st AS state, COALESCE(alerts, 0) AS alerts, COALESCE(uuids, 0) AS uuids
 FROM (SELECT DISTINCT st FROM rings) s LEFT JOIN per_state p ON s.st = p.st

@@ -6,7 +6,9 @@ reads back in order when its parts are concatenated by name.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import uuid
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -51,6 +53,31 @@ def write_study_file(study: DataFrame, path: str, rejects_path: str | None = Non
          .write.mode("overwrite").json(rejects_path))
 
 
+# Quotes inside a value are doubled and nothing else is escaped, so any text comes back unchanged.
+_QUOTED_OPTIONS = {"header": True, "quote": '"', "escape": '"', "lineSep": "\n",
+                   "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
+def write_quoted_file(rows: DataFrame, path: str, delimiter: str = "|",
+                      max_rows_per_part: int = 1_000_000) -> None:
+    """Write ``rows`` as a delimited file whose text is quoted where needed.
+
+    NULL is written as nothing and empty text as two quotes.  Every part has
+    a header and a bounded number of rows, since quoted line breaks make a
+    part readable only as a whole.
+    """
+    (rows.write.mode("overwrite").options(**_QUOTED_OPTIONS, sep=delimiter)
+     .option("maxRecordsPerFile", max_rows_per_part).csv(path))
+
+
+def read_quoted_file(spark: SparkSession, path: str, schema: T.StructType, delimiter: str = "|") -> DataFrame:
+    """Read back what ``write_quoted_file`` wrote."""
+    # Spark would read two quotes as NULL, so a mark that no text holds stands for empty text.
+    empty = uuid.uuid4().hex
+    reader = spark.read.options(**_QUOTED_OPTIONS, sep=delimiter, multiLine=True, mode="FAILFAST", emptyValue=empty)
+    return reader.schema(schema).csv(path).replace(empty, "")
+
+
 def write_json_lines(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write ``df`` as JSON lines (used for reject and quarantine outputs)."""
     df.write.mode(mode).json(path)
