@@ -191,24 +191,30 @@ def _nodes(text: str) -> tuple[list[Find], list[Find]]:
     return strict, sorted([*strict, *loose_finds(text, strict)], key=lambda f: (f.start, f.kind))
 
 
-def learn_field(documents: DataFrame, text_col: str = "text", max_nodes: int = 20_000) -> Field:
-    """Fit the field to at most ``max_nodes`` strings of a sixteenth of the texts, chosen by hash."""
-    texts = documents.select(F.col(text_col).alias("text")).where(F.pmod(F.xxhash64("text"), F.lit(16)) == 0)
+def learn_field(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                max_nodes: int = 20_000) -> Field:
+    """Fit the field to at most ``max_nodes`` strings of a sixteenth of the texts, chosen by hash.
+
+    The hash is of a string's place, not of what it looks like, so that each
+    kind keeps its share in the sample.
+    """
+    texts = (documents.select(F.xxhash64(id_col, text_col).alias("row"), F.col(text_col).alias("text"))
+             .where(F.pmod(F.xxhash64("text"), F.lit(16)) == 0))
 
     def describe_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for text in batch.column("text").to_pylist():
+            for row, text in zip(batch.column("row").to_pylist(), batch.column("text").to_pylist()):
                 last = -1
-                for find in _nodes(text or "")[1]:
-                    rows.append((find.kind, last, [float(x) for x in describe(text[find.start:find.end])]))
+                for at, find in enumerate(_nodes(text or "")[1]):
+                    rows.append((row, at, find.kind, last, [float(x) for x in describe(text[find.start:find.end])]))
                     last = find.kind
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([r[0] for r in rows], pa.int32()), pa.array([r[1] for r in rows], pa.int32()),
-                 pa.array([r[2] for r in rows], pa.list_(pa.float64()))], names=["label", "last", "node"])
+            kinds = [pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.list_(pa.float64())]
+            yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], kind) for i, kind in enumerate(kinds)],
+                                             names=["row", "at", "label", "last", "node"])
 
-    found = stored(texts.mapInArrow(describe_nodes, "label int, last int, node array<double>"))
-    sample = found.orderBy(F.xxhash64("node", "label", "last")).limit(max_nodes).toPandas()
+    found = stored(texts.mapInArrow(describe_nodes, "row long, at int, label int, last int, node array<double>"))
+    sample = found.orderBy(F.xxhash64("row", "at")).limit(max_nodes).toPandas()
     width = len(describe("0"))
     nodes = np.stack(sample["node"]) if len(sample) else np.zeros((0, width))
     labels, last = sample["label"].to_numpy(np.int64), sample["last"].to_numpy(np.int64)
@@ -247,7 +253,7 @@ def find_personal_data(documents: DataFrame, id_col: str = "doc_id", text_col: s
     in the order of ``KINDS``, then start.
     """
     rows = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    field = learn_field(documents, text_col)
+    field = learn_field(documents, id_col, text_col)
     item = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
