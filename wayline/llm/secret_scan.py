@@ -3,8 +3,8 @@
 Known forms are found by pattern.  Any other long run of code characters is
 tested against the assumption that somebody wrote it: how evenly it uses the
 alphabet of its encoding (chi-squared), how often it changes between kinds of
-character (runs), and how little one character's kind tells about the next
-(serial correlation).  A string counts as random only where all three tests
+character (runs), and how little one character tells about the next (serial
+test of neighbouring pairs).  A string counts as random only where all three tests
 reject ordinary writing, and the share of wrong finds is held down by the
 Benjamini-Hochberg rule within each class of length, since short strings give
 the tests less to go by.
@@ -34,8 +34,16 @@ ENCODINGS = {
     "base64": "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/",
 }
 # How written words differ from random characters: excess of squared letter
-# shares, rate of changes between kinds, and serial correlation of kinds.
-TEXT_EXCESS, TEXT_CHANGES, TEXT_CORRELATION = 3.0, 0.1, 0.6
+# shares, and rate of changes between kinds.
+TEXT_EXCESS, TEXT_CHANGES = 3.0, 0.1
+# Neighbours usual in writing, whatever their case: the commonest letter pairs of
+# European languages, numbers and repeated letters.  Hex digits spell no words,
+# so there a letter is expected beside a letter and a digit beside a digit.
+WORD_PAIRS = ("(?=(?i:a[cilmnrstu]|b[el]|c[ehot]|d[aeio]|e[acdefilnrstx]|fo|ge|h[aeiot]|i[cemnost]|l[aefily]|m[aep]"
+              "|n[acdegiost]|o[mnru]|p[aeo]|qu|r[aeinorst]|s[cehist]|t[aehiorty]|u[enrtx]|ve|wh)"
+              r"|[0-9]{2}|([A-Za-z])\1)")
+HEX_PAIRS = "(?=[0-9]{2}|[a-f]{2})"
+TEXT_PAIRS, TEXT_HEX_PAIRS = 0.6, 0.9
 
 
 def _literal(pattern: str) -> str:
@@ -78,8 +86,8 @@ def randomness_tests(runs: DataFrame) -> DataFrame:
     Each z value grows as the string looks less like writing; ``p_value`` is
     the largest of the three.
     """
-    body = F.translate(F.regexp_replace("value", "=+$", ""), "-_", "+/")
-    encoding = (F.when(F.col("body").rlike("^([0-9a-f+]+|[0-9A-F+]+)$"), "hex")
+    body = F.translate(F.regexp_replace("value", "(?<=[^=])=+$", ""), "-_", "+/")
+    encoding = (F.when(F.col("body").rlike("^[+]*([0-9a-f][0-9a-f+]*|[0-9A-F][0-9A-F+]*)$"), "hex")
                 .when(F.col("body").rlike("^[A-Z2-7]+$"), "base32").otherwise("base64"))
     alphabet = F.create_map(*[F.lit(x) for pair in ENCODINGS.items() for x in pair])[F.col("encoding")]
     runs = (runs.withColumn("body", body).withColumn("encoding", encoding)
@@ -89,23 +97,26 @@ def randomness_tests(runs: DataFrame) -> DataFrame:
             .withColumn("n", F.greatest(F.length("body"), F.lit(2)).cast("double"))
             .withColumn("size", F.length("alphabet").cast("double")))
     squares = F.expr("""
-        aggregate(split(alphabet, ''), 0D,
+        aggregate(split(concat(alphabet, '='), ''), 0D,
                   (s, c) -> s + pow(length(body) - length(replace(body, c, '')), 2))""")
     excess = F.col("n") * TEXT_EXCESS
     uniform = ((F.col("size") - 1 + excess - (F.col("size") / F.col("n") * squares - F.col("n")))
                / F.sqrt(2 * (F.col("size") - 1) + 4 * excess))
-    # Kinds: lower-case letter, capital, digit, sign; then lower-case or not.
+    # Kinds: lower-case letter, capital, digit.  Signs part words, and a capital may begin one.
+    signless = F.regexp_replace(F.translate("body", "+/=", ""), "[A-Z](?=[a-z]{2})", "a")
     kinds = F.regexp_replace(F.regexp_replace(F.regexp_replace(
-        "body", "[a-z]+", "a"), "[A-Z]+", "A"), "[0-9]+", "0")
-    steps = F.col("n") - 1
+        signless, "[a-z]+", "a"), "[A-Z]+", "A"), "[0-9]+", "0")
+    steps = F.greatest(F.length(signless) - 1, F.lit(1))
     changes = ((F.length(kinds) - 1 - steps * TEXT_CHANGES)
                / F.sqrt(steps * TEXT_CHANGES * (1 - TEXT_CHANGES)))
-    others = F.length(F.regexp_replace("body", "[a-z]", ""))
-    share = others / F.col("n")
-    together = (others - F.regexp_count("body", F.lit("[^a-z]+"))) / steps
-    correlation = F.when((share > 0) & (share < 1), (together - share * share) / (share * (1 - share))).otherwise(1.0)
+    is_hex = F.col("encoding") == "hex"
+    pairs = F.greatest(F.regexp_count("body", F.lit("(?=[A-Za-z0-9]{2})")), F.lit(1))
+    usual = F.when(is_hex, F.regexp_count("body", F.lit(HEX_PAIRS))).otherwise(
+        F.regexp_count("body", F.lit(WORD_PAIRS)))
+    expected = F.when(is_hex, TEXT_HEX_PAIRS).otherwise(TEXT_PAIRS)
+    serial = (expected - usual / pairs) * F.sqrt(pairs / (expected * (1 - expected)))
     return (runs.withColumn("z_uniform", uniform).withColumn("z_changes", changes)
-            .withColumn("z_serial", (TEXT_CORRELATION - correlation) * F.sqrt("n"))
+            .withColumn("z_serial", serial)
             .withColumn("p_value", _upper_tail(F.least("z_uniform", "z_changes", "z_serial")))
             .drop("body", "alphabet", "n", "size"))
 
