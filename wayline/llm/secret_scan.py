@@ -4,8 +4,8 @@ Known forms are found by pattern.  Any other long run of code characters is
 tested against the assumption that somebody wrote it: how evenly it uses the
 alphabet of its encoding (chi-squared), how often it changes between kinds of
 character (runs), and how little one character tells about the next (serial
-test of neighbouring pairs).  A string counts as random only where all three tests
-reject ordinary writing, and the share of wrong finds is held down by the
+test of neighbouring pairs).  The three tests together give one chance that the
+string was written, and the share of wrong finds is held down by the
 Benjamini-Hochberg rule within each class of length, since short strings give
 the tests less to go by.
 
@@ -44,6 +44,8 @@ WORD_PAIRS = ("(?=(?i:a[cilmnrstu]|b[el]|c[ehot]|d[aeio]|e[acdefilnrstx]|fo|ge|h
               r"|[0-9]{2}|([A-Za-z])\1)")
 HEX_PAIRS = "(?=[0-9]{2}|[a-f]{2})"
 TEXT_PAIRS, TEXT_HEX_PAIRS = 0.6, 0.9
+# Spread of the sum of the three z values in writing, where any two correlate by about 0.3.
+SUM_SPREAD = (3 + 6 * 0.3) ** 0.5
 
 
 def _literal(pattern: str) -> str:
@@ -84,7 +86,8 @@ def randomness_tests(runs: DataFrame) -> DataFrame:
     """Add ``encoding``, the three z values and ``p_value`` to rows with a ``value``.
 
     Each z value grows as the string looks less like writing; ``p_value`` is
-    the largest of the three.
+    the chance that their sum gets as large in writing.  A typical key of 20
+    characters is thus told from writing even where keys are very rare.
     """
     body = F.translate(F.regexp_replace("value", "(?<=[^=])=+$", ""), "-_", "+/")
     encoding = (F.when(F.col("body").rlike("^[+]*([0-9a-f][0-9a-f+]*|[0-9A-F][0-9A-F+]*)$"), "hex")
@@ -117,7 +120,8 @@ def randomness_tests(runs: DataFrame) -> DataFrame:
     serial = (expected - usual / pairs) * F.sqrt(pairs / (expected * (1 - expected)))
     return (runs.withColumn("z_uniform", uniform).withColumn("z_changes", changes)
             .withColumn("z_serial", serial)
-            .withColumn("p_value", _upper_tail(F.least("z_uniform", "z_changes", "z_serial")))
+            .withColumn("p_value", _upper_tail(
+                (F.col("z_uniform") + F.col("z_changes") + F.col("z_serial")) / SUM_SPREAD))
             .drop("body", "alphabet", "n", "size"))
 
 
