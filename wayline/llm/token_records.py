@@ -8,13 +8,15 @@ A record file holds one record per document, in ascending document id:
     data check   4 bytes   masked CRC-32 of the data
 
 All numbers are little-endian and unsigned, but for the signed document id.
+A document without an id has id 0 and the highest bit of the byte after it set;
+such records come first.
 An index file beside it holds the 8-byte offset of every record and of the end, so a
 reader can take records in any order.  The files of a set follow each other
 in id order; their list is a DataFrame, one row per file.
 
 Defined results: a NULL or empty text is a record of the end id alone;
 repeated rows are written each; an empty table gives no records; extra columns
-are ignored.  The id must be an integer and not NULL.
+are ignored.  The id must be an integer or NULL.
 """
 
 from __future__ import annotations
@@ -38,6 +40,7 @@ from wayline.llm.pieces import PieceMemory, Pieces, groups
 
 FILES_SCHEMA = "path string, file_no int, n_docs bigint, n_tokens bigint"
 MASK_DELTA = 0xA282EAD8
+NO_ID = 0x80
 
 
 def masked_crc(data: bytes) -> int:
@@ -65,15 +68,16 @@ def read_frame(file) -> bytes | None:
     return data
 
 
-def pack_ids(doc_id: int, ids: np.ndarray) -> bytes:
+def pack_ids(doc_id: int | None, ids: np.ndarray) -> bytes:
     """Two bytes a token where all ids fit, else four."""
     width = 2 if not len(ids) or int(ids.max()) < 1 << 16 else 4
-    return struct.pack("<qB", doc_id, width) + ids.astype(f"<u{width}").tobytes()
+    head = struct.pack("<qB", 0, width | NO_ID) if doc_id is None else struct.pack("<qB", doc_id, width)
+    return head + ids.astype(f"<u{width}").tobytes()
 
 
-def unpack_ids(data: bytes) -> tuple[int, np.ndarray]:
+def unpack_ids(data: bytes) -> tuple[int | None, np.ndarray]:
     doc_id, width = struct.unpack_from("<qB", data)
-    return doc_id, np.frombuffer(data, f"<u{width}", offset=9)
+    return None if width & NO_ID else doc_id, np.frombuffer(data, f"<u{width & ~NO_ID}", offset=9)
 
 
 class ByteEncoder:
@@ -188,7 +192,7 @@ def _record_batch(rows: list[tuple]) -> pa.RecordBatch:
          pa.array(ids, pa.binary())], names=["id", "start", "n_tokens", "ids"])
 
 
-def read_record(path: str, position: int) -> tuple[int, np.ndarray]:
+def read_record(path: str, position: int) -> tuple[int | None, np.ndarray]:
     """Document id and token ids of record ``position``, found through the index."""
     store, base = fs.FileSystem.from_uri(path)
     with store.open_input_file(f"{base}.index") as index:
