@@ -21,6 +21,19 @@ def stored(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def hashed_sample(df: DataFrame, size: int, *keys: str) -> DataFrame:
+    """At most ``size`` rows of ``df``, chosen by a hash of ``keys`` that should tell rows apart.
+
+    Only about as many rows as are wanted pass the hash limit, so ordering
+    them stays cheap however many partitions there are.
+    """
+    count = df.count()
+    chance = F.shiftrightunsigned(F.xxhash64(*keys), 11) / float(1 << 53)
+    spare = size + 6 * size ** 0.5 + 20
+    return (df.withColumn("_chance", chance).where(F.col("_chance") <= spare / max(count, 1))
+            .orderBy("_chance", *keys).limit(size).drop("_chance"))
+
+
 def lower_ascii(text: Column) -> Column:
     """Lower-case A-Z and leave every other character as it is."""
     upper = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayline.llm import (bpe, decontamination, host_rules, near_duplicates, personal_data,
-                         quality_ranking, repeats, secret_scan, token_records, url_filter)
+                         quality_ranking, repeats, secret_scan, shards, token_records, url_filter)
 from wayline.session import new_work_dir
 from wayline.tables import read_table
 
@@ -103,3 +103,13 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     base = F.filter("spans", lambda s: s.kind != "random")
     return found.select("doc_id", *_kind_counts(base, secret_scan.KINDS[:3]),
                         F.sha2(_joined(base), 256).alias("base_sha256"), _joined(F.col("spans")).alias("spans"))
+
+
+def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's place in a uniform shuffle into eight shards of equal row counts."""
+    text = F.coalesce("text", F.lit(""))
+    rows = read_table(spark, data_dir, "documents").select(
+        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"))
+    return shards.shuffle_into_shards(rows, 8).select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"))
