@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 
 from wayline.operators import legs as L
 from wayline.operators import waybills as W
-from wayline.plans.rail import fixed_width_to_tsv, write_flow_reports
+from wayline.plans.rail import fixed_width_to_tsv, run_load_waybills, write_flow_reports
 
 FIELDS = {f.name: f for f in W.WAYBILL_LAYOUT}
 
@@ -89,6 +89,30 @@ def test_remap_is_idempotent_and_audited(spark):
                      ("term_rr_alpha", "KCSM"): ("KCS", 1)}
 
 
+def test_load_job_writes_table_rejects_and_audit(spark, scratch_dir):
+    recs = [record(orig_rr_alpha="CPUS", serial_num=1), record(orig_rr_alpha="BNSF", serial_num=2), record()[:10]]
+    run_load_waybills(frame(spark, recs), "loaded_waybills", scratch_dir)
+    table = spark.table("loaded_waybills")
+    assert sorted((r.serial_num, r.orig_rr_alpha) for r in table.collect()) == [(1, "CPRS"), (2, "BNSF")]
+    assert [r.reasons for r in spark.read.json(f"{scratch_dir}/records").collect()] == [["short_record"]]
+    audit = spark.read.json(f"{scratch_dir}/remap_audit").first()
+    assert (audit.column_name, audit.old_code, audit.new_code, audit.rows) == ("orig_rr_alpha", "CPUS", "CPRS", 1)
+
+
+def test_flow_totals_options(spark):
+    recs = [record(orig_rr_alpha=rr, orig_splc="111111", dest_splc="222222", expanded_tons=tons, expanded_carloads=cars)
+            for rr, tons, cars in (("AA", 10, 1), ("AA", 20, 2), ("BB", 40, 4))]
+    loaded = W.accepted_records(W.check_records(frame(spark, recs)))
+
+    def totals(**options):
+        return {r.railroad: (r.total, r.waybills) for r in W.flow_totals(loaded, **options).collect()}
+
+    assert totals() == {"AA": (30, 2), "BB": (40, 1)}
+    assert totals(measure="expanded_carloads") == {"AA": (3, 2), "BB": (4, 1)}
+    assert totals(railroads=["BB"]) == {"BB": (40, 1)}
+    assert totals(predicate="expanded_tons > 10") == {"AA": (20, 1), "BB": (40, 1)}
+
+
 def test_junction_override_and_dates(spark):
     recs = [record(intrchng_1_rule_260="PTL", junc_state_1="SK", intrchng_2_rule_260="PTL",
                    junc_state_2="IL", waybill_date="02302015", acct_period="122014",

@@ -17,6 +17,7 @@ CASES = [
     (P.junction_rule_override, P.JUNCTION_RULES_SQL),
     (P.waybill_dates, P.WAYBILL_DATES_SQL),
     (P.waybill_flow_totals, P.WAYBILL_FLOW_TOTALS_SQL),
+    (P.waybill_legs, P.WAYBILL_LEGS_SQL),
     (P.flag_route_legs, P.FLAGGED_LEGS_SQL),
     (P.flag_route_legs_percent, P.FLAGGED_LEGS_PERCENT_SQL),
     (P.flow_quality_report, P.FLOW_OVERVIEW_SQL),

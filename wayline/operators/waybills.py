@@ -225,6 +225,9 @@ def parse_layout(text: str = WAYBILL_LAYOUT_TEXT) -> list[WaybillField]:
 WAYBILL_LAYOUT = parse_layout()
 KEY_FIELDS = [f.name for f in WAYBILL_LAYOUT if f.key]
 
+# Neighbouring fields that are cut from the record in one piece.
+PIECE_FIELDS = 16
+
 # Carrier columns normalised by the remap, and the retired codes it replaces.
 CARRIER_COLUMNS = ["orig_rr_alpha"] + [f"intrchng_rr_{i}_alpha" for i in range(1, 7)] + ["term_rr_alpha"]
 CARRIER_REMAP = {"CPUS": "CPRS", "CNUS": "CN", "KCSM": "KCS"}
@@ -293,10 +296,16 @@ def check_records(records: DataFrame, record_col: str = "record",
     """
     keep = [c for c in keep if c in records.columns]
     rec = _q(record_col)
-    cut = records.selectExpr(
-        *[_q(c) for c in keep], f"length({rec}) < {RECORD_LENGTH} AS _short",
-        *[f"btrim(substring({rec}, {f.start}, {f.width}), ' ') AS {_q('_v_' + f.name)}"
-          for f in WAYBILL_LAYOUT])
+    # Cutting text counts characters from its start, so the record is first cut into pieces of a few fields.
+    groups = [WAYBILL_LAYOUT[i:i + PIECE_FIELDS] for i in range(0, len(WAYBILL_LAYOUT), PIECE_FIELDS)]
+    pieces = ", ".join(f"substring({rec}, {g[0].start}, {g[-1].start + g[-1].width - g[0].start}) AS p{k}"
+                       for k, g in enumerate(groups))
+    bound = records.selectExpr(
+        *[_q(c) for c in keep], f"length({rec}) < {RECORD_LENGTH} AS _short", f"explode(array(struct({pieces}))) AS _cut")
+    cut = bound.selectExpr(
+        *[_q(c) for c in keep], "_short",
+        *[f"btrim(substring(_cut.p{k}, {f.start - g[0].start + 1}, {f.width}), ' ') AS {_q('_v_' + f.name)}"
+          for k, g in enumerate(groups) for f in g])
     return cut.selectExpr(*[_q(c) for c in keep], *[_typed_sql(f) for f in WAYBILL_LAYOUT],
                           _reasons_sql())
 

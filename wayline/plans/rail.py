@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayline.operators import legs as L
+from wayline.operators import network as N
 from wayline.operators import waybills as W
+from wayline.operators.storage import stored
 from wayline.sinks.files import write_json_lines, write_with_header_rows
 from wayline.sinks.tables import replace_table
 from wayline.tables import read_table
@@ -53,6 +55,39 @@ def waybill_flow_totals(spark: SparkSession, data_dir: str, measure: str = "expa
     return W.flow_totals(cleaned, measure, railroads, predicate)
 
 
+def waybill_legs(spark: SparkSession, data_dir: str, railroads: list[str] | None = None,
+                 predicate: str | None = None) -> DataFrame:
+    """Legs by railroad, origin and destination, over an optional railroad list and SQL predicate on waybills."""
+    cleaned = W.remap_carriers(load_waybills(spark, data_dir))
+    moves = N.waybill_moves(cleaned.filter(F.expr(predicate)) if predicate else cleaned)
+    return N.leg_totals(moves.filter(F.col("railroad").isin(list(railroads))) if railroads else moves)
+
+
+def _network(spark, data_dir):
+    return read_table(spark, data_dir, "rail_links"), read_table(spark, data_dir, "rail_stations")
+
+
+def route_waybills_on_network(spark: SparkSession, data_dir: str, railroads: list[str] | None = None,
+                              predicate: str | None = None) -> DataFrame:
+    """The leg table with the distance that each leg takes on its railroad's network."""
+    return N.route_legs(waybill_legs(spark, data_dir, railroads, predicate), *_network(spark, data_dir))
+
+
+def rail_link_tonnage(spark: SparkSession, data_dir: str, railroads: list[str] | None = None,
+                      predicate: str | None = None) -> DataFrame:
+    """Legs and tons that each railroad carries over each link."""
+    return N.link_loads(waybill_legs(spark, data_dir, railroads, predicate), *_network(spark, data_dir))
+
+
+def rail_network_check(spark: SparkSession, data_dir: str, all_railroads: bool = False) -> DataFrame:
+    """Separate parts of the network of every railroad on waybills, or of all railroads."""
+    links, stations = _network(spark, data_dir)
+    railroads = N.waybill_railroads(W.remap_carriers(load_waybills(spark, data_dir)))
+    if all_railroads:
+        railroads = railroads.union(links.select(F.explode("railroads")).dropna()).distinct()
+    return N.network_islands(railroads, links, stations)
+
+
 def _legs(spark, data_dir):
     return read_table(spark, data_dir, "route_legs"), read_table(spark, data_dir, "railroad_roster")
 
@@ -85,9 +120,10 @@ def run_load_waybills(records: DataFrame, table: str, rejects_dir: str,
 
     Invalid records go to ``rejects_dir/records``; the carrier remap is
     applied in one projection and its audit written to
-    ``rejects_dir/remap_audit``.  Returns the audit.
+    ``rejects_dir/remap_audit``.  Records are checked once and stored for the
+    three outputs.  Returns the audit.
     """
-    checked = W.check_records(records)
+    checked = stored(W.check_records(records))
     accepted = W.accepted_records(checked)
     audit = W.remap_audit(accepted)
     replace_table(W.remap_carriers(accepted), table, replace=replace)
@@ -133,6 +169,11 @@ def write_flow_reports(legs: DataFrame, roster: DataFrame, overview_path: str, f
     write_with_header_rows(flagged, [L.FLAGGED_HEADER], flagged_path)
 
 
+def write_leg_table(waybills: DataFrame, table: str, replace: bool = True) -> None:
+    """Store the legs of cleaned waybills as ``table``, the input of routing and distance reports."""
+    replace_table(N.leg_totals(N.waybill_moves(waybills)), table, replace=replace)
+
+
 # ---------------------------------------------------------------- reference SQL
 
 def _sql_waybill_field(f: W.WaybillField) -> tuple[str, str | None]:
@@ -301,3 +342,30 @@ SELECT r.position, r.railroad, l.leg_id, l.orig_splc_or_rule260, l.dest_splc_or_
        l.wb_median_miles, l.flow_dist_miles
 FROM railroad_roster r LEFT JOIN route_legs l ON r.railroad = l.railroad
 """
+
+
+def _sql_moves() -> str:
+    """Moves of each waybill: the junction that starts one, and the next non-blank one."""
+    def code(i):
+        return f"nullif(trim(intrchng_{i}_rule_260), '')"
+
+    def following(i):
+        return f"coalesce({', '.join([code(k) for k in range(i + 1, 8)] + ['NULL'])})"
+
+    first = following(0)
+    parts = [f"SELECT {_sql_remap('orig_rr_alpha')}, orig_splc, coalesce({first}, dest_splc), "
+             f"CASE WHEN {first} IS NULL THEN total_distance ELSE rr_dist_1 END, expanded_tons, expanded_carloads FROM accepted"]
+    parts += [f"SELECT {_sql_remap(f'intrchng_rr_{i}_alpha')}, {code(i)}, {following(i)}, rr_dist_{i + 1}, "
+              f"expanded_tons, expanded_carloads FROM accepted" for i in range(1, 7)]
+    last = f"coalesce({', '.join(code(i) for i in range(7, 0, -1))})"
+    parts.append(f"SELECT {_sql_remap('term_rr_alpha')}, {last}, dest_splc, term_rr_dist, expanded_tons, expanded_carloads FROM accepted")
+    return " UNION ALL ".join(parts)
+
+
+WAYBILL_LEGS_SQL = f"""
+WITH {_SQL_ACCEPTED}, moves(railroad, orig, dest, miles, tons, carloads) AS ({_sql_moves()})
+SELECT railroad, orig AS orig_splc_or_rule260, dest AS dest_splc_or_rule260, count(*) AS freq,
+       CAST(coalesce(sum(tons), 0) AS BIGINT) AS tons, CAST(coalesce(sum(carloads), 0) AS BIGINT) AS carloads,
+       CAST(median(miles) AS DOUBLE) AS wb_median_miles
+FROM moves WHERE trim(railroad) <> '' AND trim(orig) <> '' AND trim(dest) <> '' GROUP BY ALL
+"""
