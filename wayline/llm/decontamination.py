@@ -61,6 +61,14 @@ def benchmark_windows(benchmark: DataFrame, id_col: str = "item_id", text_col: s
                                  i -> array_join(slice(item_words, i, n), ' ')))""")).drop("item_words")
 
 
+def _lower_all(text: Column) -> Column:
+    """Lower-case text beyond ASCII too, each letter alike wherever it stands.
+
+    The capital sigma alone has two small forms, chosen by what follows it.
+    """
+    return F.replace(F.lower(text), F.lit("ς"), F.lit("σ"))
+
+
 def _candidates(documents: DataFrame, items: DataFrame) -> DataFrame:
     """Pairs of a document id and an item that share a kept hash.
 
@@ -68,12 +76,12 @@ def _candidates(documents: DataFrame, items: DataFrame) -> DataFrame:
     add pairs; the exact comparison follows.
     """
     item_cols = ["item_id", "n", "windows"]
-    item_hashes = _hashed(items, _words(F.lower("item_text")), item_cols)
+    item_hashes = _hashed(items, _words(_lower_all(F.col("item_text"))), item_cols)
     long_keys = _winnowed(item_hashes.where(F.col("n") == WINDOW), item_cols)
     short_keys = item_hashes.where(F.col("n") < WINDOW).select(*item_cols, F.xxhash64("h").alias("key"))
     lengths = items.where(F.col("n") < WINDOW).agg(F.collect_set("n").alias("n")).scalar()
 
-    words = _words(F.lower("doc_text"))
+    words = _words(_lower_all(F.col("doc_text")))
     long_docs = _winnowed(_hashed(documents, words, ["doc"]), ["doc"])
     short_docs = (_hashed(documents.where(F.size(lengths) > 0), words, ["doc"])
                   .select("doc", "h", F.explode(lengths).alias("n")).where("size(h) >= n")
