@@ -7,6 +7,7 @@ from wayline.operators import alerts as A
 from wayline.operators import snapshots as S
 from wayline.streaming.captures import start_capture_decode
 from wayline.streaming.common import read_sink
+from wayline.streaming.latest import latest_alerts, start_latest_alerts
 from wayline.streaming.snapshots import start_snapshot_ingest
 
 
@@ -72,3 +73,20 @@ def test_snapshot_stream_reads_archive_documents(spark, scratch_dir):
     assert rows[1].road_type_label == "4x4 Trails"
     assert [r.object_key for r in read_sink(spark, rejects).collect()] == [
         "MA/2017-07-03/MA_2017-07-03_09-00-00.json"]
+
+
+def test_latest_states_survive_restarts_and_late_files(spark, scratch_dir):
+    """Made-up reports of three alerts; the file with the earliest name arrives last."""
+    rows = [(n * 10 + k, f"f{n}", k, _line(k % 3, confidence=n)) for n in range(9) for k in range(4)]
+    lines = spark.createDataFrame([*rows, (999, "f3", 9, "{broken")], "line_id bigint, file_name string, line_no int, line string")
+    for names in (["f5", "f1"], ["f8"], ["f2", "f3", "f7"], ["f4", "f6"], ["f0"]):
+        for name in names:
+            lines.where(lines.file_name == name).coalesce(1).write.mode("append").parquet(f"{scratch_dir}/in")
+        start_latest_alerts(spark, f"{scratch_dir}/in", f"{scratch_dir}/table", f"{scratch_dir}/rejects",
+                            f"{scratch_dir}/checkpoint", max_files_per_trigger=1, merge_every=3).awaitTermination()
+        arrived = spark.read.parquet(f"{scratch_dir}/in")
+        expected = A.collapse_alerts(A.decoded_alerts(A.decode_alerts(A.drop_jam_lines(arrived))))
+        found = latest_alerts(spark, f"{scratch_dir}/table")
+        assert found.columns == expected.columns
+        assert sorted(map(str, found.collect())) == sorted(map(str, expected.collect()))
+    assert read_sink(spark, f"{scratch_dir}/rejects").count() == 1

@@ -16,6 +16,7 @@ from wayline.functions.codes import alert_subtype_code, alert_type_code
 from wayline.functions.text import extract_group, search, strip_ws
 from wayline.functions.timefuncs import millis_to_utc, utc_day, utc_hour
 from wayline.operators.common import bind_json_object, json_number
+from wayline.operators.storage import stored
 
 # Pattern that selects alert lines: the line must end with 13 digits (the
 # pubMillis value) and a closing brace.
@@ -369,18 +370,31 @@ def alert_history(decoded: DataFrame) -> DataFrame:
 
     A version is a run of reports that agree in every decoded column (NULL
     equals NULL); a state that returns after a change is a new version.
+    Reports are cut into ranges of that order, so one busy alert is spread
+    over many tasks.  Versions are counted within each range; what the ranges
+    before add follows from their first and last states and their counts.
     """
     state = [c for c in STUDY_COLUMNS if c != "uuid"]
-    captured = Window.partitionBy("uuid").orderBy("file_name", "line_no", "line_id")
-    rows = decoded.filter(F.col("uuid").isNotNull()).withColumn("_state", F.struct(*state))
-    changed = ~F.lag("_state").over(captured).eqNullSafe(F.col("_state"))
+    order = ["file_name", "line_no", "line_id"]
+    rows = decoded.filter(F.col("uuid").isNotNull()).select("uuid", *order, F.struct(*state).alias("state"))
+    rows = rows.repartitionByRange("uuid", *order).withColumn("range", F.spark_partition_id())
+    captured = Window.partitionBy("range", "uuid").orderBy(*order)
+    changed = (F.row_number().over(captured) > 1) & ~F.lag("state").over(captured).eqNullSafe(F.col("state"))
     until_now = captured.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    versions = (rows.withColumn("_changed", changed.cast("bigint"))
-                .withColumn("version", F.sum("_changed").over(until_now)))
-    return (versions.groupBy("uuid", "version", *state)
+    counted = stored(rows.withColumn("changed", changed.cast("bigint"))
+                     .withColumn("changes", F.sum("changed").over(until_now)).drop("changed"))
+    at = F.struct(*order)
+    ranges = counted.groupBy("uuid", "range").agg(
+        F.max("changes").alias("within"), F.min_by("state", at).alias("first"), F.max_by("state", at).alias("last"))
+    in_turn = Window.partitionBy("uuid").orderBy("range")
+    opens = (~F.lag("last").over(in_turn).eqNullSafe(F.col("first"))).cast("bigint")
+    before = ranges.withColumn("opens", opens).select(
+        "uuid", "range", (F.sum(F.col("opens") + F.col("within")).over(in_turn) - F.col("within")).alias("before"))
+    return (counted.join(before, ["uuid", "range"])
+            .groupBy("uuid", (F.col("before") + F.col("changes")).alias("version"), "state")
             .agg(F.count(F.lit(1)).alias("reports"), F.min("file_name").alias("first_file"),
                  F.max("file_name").alias("last_file"))
-            .select("uuid", "version", "reports", "first_file", "last_file", *state))
+            .select("uuid", "version", "reports", "first_file", "last_file", "state.*"))
 
 
 # ---------------------------------------------------------------- codes and counts
