@@ -5,20 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wayline.session import new_work_dir
+from wayline.operators.storage import stored
 
-WHITESPACE = " \t\n\x0b\x0c\r"
-
-
-def stored(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and read it back from the shared checkpoint folder.
+__all__ = ["WHITESPACE", "hashed_sample", "lower_ascii", "split_words", "stored"]
 
-    Later uses neither repeat the work nor depend on the executors that did
-    it, so a lost executor costs only its running tasks.
-    """
-    path = new_work_dir(df.sparkSession, "stored")
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+WHITESPACE = " \t\n\x0b\x0c\r"
 
 
 def hashed_sample(df: DataFrame, size: int, *keys: str) -> DataFrame:

@@ -3,7 +3,8 @@
 Every document is measured once.  The failures of each host (the site or
 feed that a document came from) are summed, and the failure rate is shrunk
 with a beta prior fitted to all hosts, so that a host with three documents is
-not condemned by one of them.  The host's verdict is then joined back to its
+not condemned by one of them.  A host whose odds of failure are well above
+those of the whole corpus is distrusted.  The verdict is then joined back to its
 documents: on a distrusted host a document must pass every rule, elsewhere
 only the base limits.
 
@@ -65,7 +66,9 @@ def measure_documents(documents: DataFrame, id_col: str = "doc_id", text_col: st
 
 
 def host_rates(measured: DataFrame) -> DataFrame:
-    """Per host: documents, failures and the failure rate shrunk to the fleet.
+    """Per host: documents, failures, the failure rate shrunk to the fleet, and ``odds``.
+
+    ``odds`` compares the host's odds of failure with those of the whole corpus.
 
     The prior's mean is the corpus failure rate; its weight comes from how
     much the hosts' rates spread beyond what their document counts explain.
@@ -88,13 +91,16 @@ def host_rates(measured: DataFrame) -> DataFrame:
         F.least(F.lit(1e6), F.greatest(F.lit(1.0), spread / between - 1)).alias("weight")).alias("p"))
     return (hosts.withColumn("prior", prior.scalar())
             .withColumn("rate", F.expr("(n_failed + prior.mean * prior.weight) / (n_docs + prior.weight)"))
-            .select("host", "n_docs", "n_failed", "rate"))
+            .withColumn("odds", F.expr("""
+                case when rate <= prior.mean then 1D when rate >= 1 then double('Infinity')
+                     else rate / (1 - rate) * (1 - prior.mean) / prior.mean end"""))
+            .select("host", "n_docs", "n_failed", "rate", "odds"))
 
 
 def judge_documents(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     host_col: str = "source", min_words: int = 50, max_repeat_pct: int = 50,
                     max_symbol_pct: int = 10, max_dup_line_pct: int = 30,
-                    max_host_rate: float = 0.5) -> DataFrame:
+                    max_host_odds: float = 2.0) -> DataFrame:
     """Measure every document, judge its host, and decide whether to keep it.
 
     Returns ``id_col``, the counts, ``base_failed``, ``failed`` (any rule),
@@ -108,9 +114,9 @@ def judge_documents(documents: DataFrame, id_col: str = "doc_id", text_col: str
         measure_documents(documents, id_col, text_col, host_col)
         .withColumn("base_failed", base_failed)
         .withColumn("failed", base_failed | soft_failed))
-    rates = host_rates(measured).select(F.col("host").alias("rated_host"), F.col("rate").alias("host_rate"))
+    rates = host_rates(measured).select(F.col("host").alias("rated_host"), F.col("rate").alias("host_rate"), "odds")
     judged = measured.join(rates, F.col("host").eqNullSafe(F.col("rated_host")), "left")
-    distrusted = F.coalesce(F.col("host_rate") > max_host_rate, F.lit(False))
+    distrusted = F.coalesce(F.col("odds") > max_host_odds, F.lit(False))
     return judged.select(
         F.col("id").alias(id_col), "n_words", "word_chars", "n_symbols", "n_dup_lines",
         "n_repeat_words", "base_failed", "failed", "host_rate",

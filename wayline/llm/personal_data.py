@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wayline.llm.corpus import stored
+from wayline.llm.corpus import hashed_sample, stored
 
 KINDS = ("email", "ip", "card", "phone")
 NONE = len(KINDS)
@@ -214,7 +214,7 @@ def learn_field(documents: DataFrame, id_col: str = "doc_id", text_col: str = "t
                                              names=["row", "at", "label", "last", "node"])
 
     found = stored(texts.mapInArrow(describe_nodes, "row long, at int, label int, last int, node array<double>"))
-    sample = found.orderBy(F.xxhash64("row", "at")).limit(max_nodes).toPandas()
+    sample = hashed_sample(found, max_nodes, "row", "at").toPandas()
     width = len(describe("0"))
     nodes = np.stack(sample["node"]) if len(sample) else np.zeros((0, width))
     labels, last = sample["label"].to_numpy(np.int64), sample["last"].to_numpy(np.int64)

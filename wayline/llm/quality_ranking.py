@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wayline.llm.corpus import stored
+from wayline.llm.corpus import hashed_sample, stored
 from wayline.llm.pieces import Words, groups
 
 GOOD_SCORE = 0.7
@@ -104,8 +104,7 @@ def score_quality(documents: DataFrame, labels: DataFrame, id_col: str = "doc_id
     measured = stored(rows.mapInArrow(measure, f"id {kind}, measures array<double>"))
     known = (labels.where(F.col(label_col).isNotNull())
              .select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label")))
-    learned = (measured.join(known, "id").orderBy(F.xxhash64("id"), "id", "label", "measures")
-               .limit(max_labelled).select("measures", "label").toPandas())
+    learned = hashed_sample(measured.join(known, "id"), max_labelled, "id", "label", "measures").toPandas()
     if len(learned):
         weights, threshold = fit_preferences(np.stack(learned["measures"]), learned["label"].to_numpy() == 1)
     else:
