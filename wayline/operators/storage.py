@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wayline.session import new_work_dir
 
+_scratch: ContextVar[list[str] | None] = ContextVar("scratch", default=None)
+
 
 def stored(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and read it back from the shared checkpoint folder.
@@ -14,10 +20,28 @@ def stored(df: DataFrame) -> DataFrame:
     it, so a lost executor costs only its running tasks.
     """
     path = new_work_dir(df.sparkSession, "stored")
+    if (made := _scratch.get()) is not None:
+        made.append(path)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove what ``stored`` writes inside the block once the block ends.
+
+    Results that leave the block must be written elsewhere within it.
+    """
+    made: list[str] = []
+    token = _scratch.set(made)
+    try:
+        yield
+    finally:
+        _scratch.reset(token)
+        for path in made:
+            remove_folder(spark, path)
+
+
 class Rounds:
     """The states of a repeated computation; storing one removes the state before it."""
 
