@@ -4,6 +4,10 @@
 returns the token ids of every document that is fit for training.  Each stage
 takes (spark, docs, data_dir) and works on all that the stage before it kept.
 Filtering stages return whole rows of documents, other columns included.
+
+Defined results: every row is judged on its own text, also where ids are
+missing or shared; NULL and empty texts fail the quality rules; of repeated
+rows one stays; an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -12,35 +16,50 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayline.llm import bpe, decontamination, host_rules, near_duplicates, secret_scan
-from wayline.llm.corpus import stored
 from wayline.llm.queries import WORD_VOCABULARY
+from wayline.operators.storage import Rounds, scratch, stored
 from wayline.tables import read_table
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a number ``_row`` for every row, stored so that it stays the same.
+
+    Ids may be missing or shared; the stages tell rows apart by this number.
+    """
+    return stored(docs.withColumn("_row", F.monotonically_increasing_id()))
+
+
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose id is not among the rejected ones."""
-    return docs.join(rejected.select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    """The rows of numbered ``docs`` that are not among the rejected ones."""
+    return docs.join(rejected.select("_row"), "_row", "left_anti").drop("_row")
 
 
 def drop_poor_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop what the quality rules reject."""
-    return _without(docs, host_rules.judge_documents(docs).where("not kept"))
+    docs = _numbered(docs)
+    return _without(docs, host_rules.judge_documents(docs, "_row").where("not kept"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Of each group of near copies keep the document with the smallest id."""
-    return _without(docs, near_duplicates.link_near_duplicates(docs).where("doc_id != component_id"))
+    """Of each group of near copies keep one document: the one with the smallest id, or any if none has an id."""
+    docs = _numbered(docs)
+    groups = near_duplicates.link_near_duplicates(docs, "_row").select("_row", "component_id")
+    named = groups.join(docs.select("_row", "doc_id"), "_row").select(
+        "component_id", F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row").alias("place"))
+    first = named.groupBy("component_id").agg(F.min("place").alias("place")).select("place._row")
+    return docs.join(first, "_row", "left_semi").drop("_row")
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that hold a passage of a benchmark item."""
-    found = decontamination.find_contamination(docs, read_table(spark, data_dir, "benchmark"))
+    docs = _numbered(docs)
+    found = decontamination.find_contamination(docs, read_table(spark, data_dir, "benchmark"), "_row")
     return _without(docs, found.where("n_hit > 0"))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Replace secrets in the texts, and count their characters anew."""
-    masked = secret_scan.mask_secrets(docs)
+    masked = secret_scan.mask_secrets(_numbered(docs), "_row")
     if "n_chars" in docs.columns:
         masked = masked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return masked.select(*docs.columns)
@@ -62,8 +81,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply all stages to the table ``documents``; each result is stored for the next stage."""
+    """Apply all stages to the table ``documents``; each result is stored for the next stage.
+
+    Stored copies are removed once the next stage is done; only the texts that
+    the last stage reads remain.
+    """
     docs = read_table(spark, data_dir, "documents")
+    kept = Rounds(spark)
     for _, stage in STAGES[:-1]:
-        docs = stored(stage(spark, docs, data_dir))
+        with scratch(spark):
+            docs = kept.keep(stage(spark, docs, data_dir))
     return STAGES[-1][1](spark, docs, data_dir)
