@@ -36,9 +36,12 @@ DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
 CARD = re.compile(r"(?<![0-9])[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-LOOSE = re.compile(r"[A-Za-z0-9._%+-]{1,64}@[A-Za-z0-9-]+"
-                   r"|(?<![0-9A-Za-z])\+?\(?[0-9](?:[ ().-]{0,2}[0-9]){6,}(?![0-9A-Za-z])")
+LOOSE_DOMAIN = re.compile("@[A-Za-z0-9-]+")
+LOOSE_NUMBER = re.compile(r"(?<![0-9A-Za-z])\+?\(?[0-9](?:[ ().-]{0,2}[0-9]){6,}(?![0-9A-Za-z])")
 DIGITS = re.compile("[0-9]+")
+# The patterns label the training strings, so every looser form looks like nothing there.  Its looks may
+# therefore lower the odds of a kind by this many nats only, which a link to a labelled look-alike outweighs.
+LOOKS_LIMIT = 4.0
 SPAN = "array<struct<kind:string,start:int,end:int>>"
 
 
@@ -57,17 +60,22 @@ def _digits(text: str) -> str:
     return "".join(DIGITS.findall(text))
 
 
+def addresses(text: str, domain: re.Pattern) -> list[tuple[int, int]]:
+    """Spans of each match of ``domain`` with the name before it, however long."""
+    found, last = [], 0
+    for match in domain.finditer(text):
+        start = match.start()
+        while start > last and text[start - 1] in LOCAL:
+            start -= 1
+        if start < match.start():
+            found.append((start, match.end()))
+            last = match.end()
+    return found
+
+
 def strict_finds(text: str) -> list[Find]:
     """Matches of the strict patterns, by kind and start."""
-    found, last = [], 0
-    if "@" in text:
-        for match in DOMAIN.finditer(text):
-            start = match.start()
-            while start > last and text[start - 1] in LOCAL:
-                start -= 1
-            if start < match.start():
-                found.append(Find(0, start, match.end()))
-                last = match.end()
+    found = [Find(0, *span) for span in addresses(text, DOMAIN)] if "@" in text else []
     if not DIGITS.search(text):
         return found
     found += [Find(1, *m.span()) for m in IP.finditer(text)
@@ -83,13 +91,15 @@ def loose_finds(text: str, strict: list[Find]) -> list[Find]:
     if not ("@" in text or DIGITS.search(text)):
         return []
     taken = sorted((f.start, f.end) for f in strict)
-    found, k = [], 0
-    for match in LOOSE.finditer(text):
-        while k < len(taken) and taken[k][1] <= match.start():
-            k += 1
-        if k == len(taken) or taken[k][0] >= match.end():
-            found.append(Find(NONE, *match.span()))
-    return found
+    for spans in (addresses(text, LOOSE_DOMAIN) if "@" in text else [], [m.span() for m in LOOSE_NUMBER.finditer(text)]):
+        free, k = [], 0
+        for start, end in spans:
+            while k < len(taken) and taken[k][1] <= start:
+                k += 1
+            if k == len(taken) or taken[k][0] >= end:
+                free.append((start, end))
+        taken = sorted(taken + free)
+    return [Find(NONE, *span) for span in sorted(set(taken) - {(f.start, f.end) for f in strict})]
 
 
 def describe(value: str) -> list[float]:
@@ -138,6 +148,7 @@ def label_chances(field: Field, nodes: np.ndarray, fixed: np.ndarray, links: np.
     ``fixed`` holds a node's known label, or NONE where it is open.
     """
     own = nodes @ field.nodes
+    own[:, :NONE] = np.maximum(own[:, :NONE], own[:, NONE:] - LOOKS_LIMIT)
     known = fixed != NONE
     own[known] = -50.0
     own[known, fixed[known]] = 0.0
@@ -164,8 +175,8 @@ def fit_field(nodes: np.ndarray, labels: np.ndarray, chains: np.ndarray, penalty
     """Node weights by logistic regression, link weights by counting label pairs.
 
     A string that names the same data as another has its label; the patterns
-    cannot show this for loose forms, so the skip weights are set by how often
-    each label occurs.
+    cannot show this for loose forms, so the skip weights are set: a look-alike
+    of labelled data is something else in one of a thousand cases.
     """
     size = NONE + 1
     weights = np.zeros((nodes.shape[1], size))
@@ -179,10 +190,11 @@ def fit_field(nodes: np.ndarray, labels: np.ndarray, chains: np.ndarray, penalty
     np.add.at(together, (chains[:, 0], chains[:, 1]), 1.0)
     together /= together.sum()
     chain = np.log(together / (together.sum(1)[:, None] * together.sum(0)[None, :]))
-    skip = np.where(np.eye(size, dtype=bool), -np.log(share), np.log(0.01))
+    # Less than the looks can count against a kind, so that open look-alikes never talk each other into one.
+    skip = np.where(np.eye(size, dtype=bool), 0.95 * LOOKS_LIMIT, np.log(0.001))
     # An open look-alike says nothing against a label; only a labelled one argues for it.
     skip[NONE, :] = skip[:, NONE] = 0.0
-    skip[range(NONE), NONE] = skip[NONE, range(NONE)] = np.log(0.01)
+    skip[range(NONE), NONE] = skip[NONE, range(NONE)] = np.log(0.001)
     return Field(weights, np.stack([np.clip(chain, -1, 1), np.clip(skip, -8, 8)]))
 
 
