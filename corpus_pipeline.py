@@ -12,6 +12,7 @@ rows one stays; an empty table gives an empty result.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,11 +23,16 @@ from wayline.tables import read_table
 
 
 def _numbered(docs: DataFrame) -> DataFrame:
-    """``docs`` with a number ``_row`` for every row, stored so that it stays the same.
+    """``docs`` with ``_row``, which tells rows apart where ids are missing or shared.
 
-    Ids may be missing or shared; the stages tell rows apart by this number.
+    It is the row's place in its Parquet file, so nothing needs to be copied.
+    Rows that come from elsewhere are stored first.
     """
-    return stored(docs.withColumn("_row", F.monotonically_increasing_id()))
+    place = F.struct(F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("no"))
+    try:
+        return docs.select("*", place.alias("_row"))
+    except AnalysisException:
+        return stored(docs).select("*", place.alias("_row"))
 
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
