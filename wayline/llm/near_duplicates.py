@@ -9,9 +9,12 @@ different sides only if one lies exactly on the radius; those go to both sides.
 So every near pair meets in some leaf, and leaves are compared in full.
 
 The trees are grown on a bounded sample; every fingerprint is then sent down
-them.  A leaf that gets many fingerprints is dealt out in blocks, each pair of
-blocks to one task, and a task returns links that connect the near ones, not
-all pairs.
+them.  Leaves of a very large corpus are crowded.  Those split once more by
+parts of the half: near ones differ in so few of its bits that they agree in
+at least one part.  So a fingerprint goes to about as many places in a large
+corpus as in a small one.  Where many still share a place, they are dealt out
+in blocks, each pair of blocks to one task.  A task returns links that connect
+the near ones, not all pairs.
 
 Defined results: a NULL or text without words has fingerprint zero and is
 linked like any other; equal texts share a component; an empty table gives an
@@ -26,6 +29,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -93,7 +97,7 @@ def grow_tree(points: np.ndarray, least: int, slack: int, leaves: Iterator[int])
         for point in points[::max(1, len(points) // 8)][:8]:
             counts = np.bincount(np.bitwise_count(points ^ point), minlength=34)
             inside = np.cumsum(counts)
-            edge = inside - np.concatenate([np.zeros(slack, np.int64), inside[:-slack]])
+            edge = inside - np.concatenate([np.zeros(slack, np.int64), inside[:len(inside) - slack]])
             cost = np.maximum(inside, len(points) - inside + edge)
             radius = int(np.argmin(cost))
             if best is None or cost[radius] < best[0]:
@@ -144,41 +148,67 @@ def near_links(prints: np.ndarray, max_bits: int) -> tuple[np.ndarray, np.ndarra
     return np.concatenate(members or none), np.concatenate(roots or none)
 
 
-def link_prints(prints: DataFrame, max_bits: int) -> DataFrame:
-    """Links between the distinct ``print`` values that differ in ``max_bits`` or fewer."""
+def _parts(halves: np.ndarray, number: int) -> list[np.ndarray]:
+    """The bits of each half in ``number`` parts; each value also tells its part."""
+    edges = [32 * i // number for i in range(number + 1)]
+    wide = halves.astype(np.int64)
+    return [(wide >> low & (1 << high - low) - 1) | (part + 1) << 32
+            for part, (low, high) in enumerate(zip(edges, edges[1:]))]
+
+
+def place_prints(prints: DataFrame, max_bits: int) -> DataFrame:
+    """Every place (``leaf``, ``part``) of each distinct ``print``; near ones share at least one."""
     total = prints.count()
     sample = prints.where(F.pmod(F.xxhash64("print"), F.lit(8)) == 0).limit(SAMPLE_SIZE).toPandas()["print"].to_numpy()
     least = max(16, LEAF_SIZE * len(sample) // max(1, total))
     slack = max_bits // len(HALVES)
     leaves = iter(range(1 << 62))
     trees = [grow_tree(_half(sample, shift), least, slack, leaves) for shift in HALVES]
-    # The trees hold less than the sample, whose size is bounded.
-    shared = prints.sparkSession.sparkContext.broadcast(trees)
-
-    def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            values = batch.column("print").to_numpy()
-            found: list[tuple[int, np.ndarray]] = []
-            for shift, tree in zip(HALVES, shared.value):
-                _descend(tree, _half(values, shift), np.arange(len(values)), slack, found)
-            if found:
-                yield pa.RecordBatch.from_pydict({
-                    "leaf": np.repeat([leaf for leaf, _ in found], [len(rows) for _, rows in found]),
-                    "print": values[np.concatenate([rows for _, rows in found])]})
-
-    placed = prints.mapInArrow(descend, "leaf bigint, print bigint")
-    blocks = placed.groupBy("leaf").agg(F.ceil(F.count(F.lit(1)) / LEAF_SIZE).cast("int").alias("n_blocks"))
+    # The trees hold less than the sample, whose size is bounded; so do the crowded leaves.
+    context = prints.sparkSession.sparkContext
+    shared = context.broadcast(trees)
+
+    def placed(crowded: Broadcast) -> DataFrame:
+        def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                values = batch.column("print").to_numpy()
+                places = [(np.zeros(0, np.int64),) * 3]
+                for shift, tree in zip(HALVES, shared.value):
+                    halves = _half(values, shift)
+                    found: list[tuple[int, np.ndarray]] = []
+                    _descend(tree, halves, np.arange(len(values)), slack, found)
+                    for leaf, rows in found:
+                        parts = _parts(halves[rows], slack + 1) if leaf in crowded.value else [np.zeros(len(rows), np.int64)]
+                        places += [(np.full(len(rows), leaf), part, values[rows]) for part in parts]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.concatenate(column)) for column in zip(*places)], names=["leaf", "part", "print"])
+
+        return prints.mapInArrow(descend, "leaf bigint, part bigint, print bigint")
+
+    # Splitting a leaf copies its fingerprints slack + 1 times; dealing it out copies them once less than it has blocks.
+    counts = placed(context.broadcast(frozenset())).groupBy("leaf").count()
+    crowded = counts.where(F.col("count") > (slack + 2) * LEAF_SIZE).toPandas()["leaf"]
+    return placed(context.broadcast(frozenset(crowded.tolist())))
+
+
+def comparison_cells(placed: DataFrame) -> DataFrame:
+    """Deal out full places in blocks: one row per print and pair of blocks (``i``, ``j``) to compare."""
+    blocks = placed.groupBy("leaf", "part").agg(F.ceil(F.count(F.lit(1)) / LEAF_SIZE).cast("int").alias("n_blocks"))
     own = F.pmod(F.xxhash64("print"), F.col("n_blocks")).cast("int")
     others = F.expr("if(n_blocks = 1, array(0), array_remove(sequence(0, n_blocks - 1), own))")
-    cells = (placed.join(blocks, "leaf").withColumn("own", own)
-             .select("leaf", "print", "own", F.explode(others).alias("other"))
-             .select("leaf", "print", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")))
+    return (placed.join(blocks, ["leaf", "part"]).withColumn("own", own)
+            .select("leaf", "part", "print", "own", F.explode(others).alias("other"))
+            .select("leaf", "part", "print", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")))
+
 
+def link_prints(prints: DataFrame, max_bits: int) -> DataFrame:
+    """Links between the distinct ``print`` values that differ in ``max_bits`` or fewer."""
     def compare(table: pa.Table) -> pa.Table:
         a, b = near_links(table.column("print").to_numpy(), max_bits)
         return pa.table({"a": a, "b": b})
 
-    return cells.groupBy("leaf", "i", "j").applyInArrow(compare, "a bigint, b bigint")
+    cells = comparison_cells(place_prints(prints, max_bits))
+    return cells.groupBy("leaf", "part", "i", "j").applyInArrow(compare, "a bigint, b bigint")
 
 
 def link_near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text",
