@@ -64,3 +64,10 @@ def test_bucketed_captures_stage_matching_files_without_shuffling_lines(spark, s
         assert staged.count() == want
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+@pytest.mark.parametrize("query", [captures.capture_file_filter, captures.alert_study_extract, captures.capture_ingest_stats,
+                                   captures.subtype_files_regex_only], ids=lambda q: q.__name__)
+def test_each_read_line_is_searched_once(spark, sf0001, query):
+    text = query(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    assert len(re.findall(r"regexp_extract_all\(|RLIKE \(\?d\)|regexp_extract\([^\n]*pubMillis", text)) == text.count("Relation [")

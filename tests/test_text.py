@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 
 from pyspark.sql import functions as F
 
-from wayline.functions.text import extract_group, java_pattern, search, strip_ws
+from wayline.functions.text import group_matches, java_pattern, strip_ws
 
 PATTERNS = [
     r"(.*)(?P<pubMillis>\d{13})}$",
@@ -26,13 +26,12 @@ def test_search_and_group_match_python(spark, pattern):
     samples = ["x" * 5 + "1234567890123}", "ab\n1234567890123}", "1234}", "AB x 123}", "CDAB99}",
                "zz\nAB\n123}", "12x 1234x", "aa1", "  1234567890123}\r\n", "}{" * 10 + "5}"]
     df = spark.createDataFrame([(s,) for s in samples], "s string")
-    got = df.select("s", search(F.col("s"), pattern).alias("hit"),
-                    extract_group(F.col("s"), pattern, "pubMillis").alias("g")).collect()
+    got = df.select("s", group_matches(F.col("s"), pattern, "pubMillis").alias("found")).collect()
     for row in got:
         m = re.search(pattern, row.s)
-        assert row.hit == bool(m), (pattern, row.s)
+        assert bool(row.found) == bool(m), (pattern, row.s)
         if m:
-            assert row.g == m.group("pubMillis"), (pattern, row.s)
+            assert row.found[0] == m.group("pubMillis"), (pattern, row.s)
 
 
 @settings(max_examples=25, deadline=None)
@@ -40,13 +39,12 @@ def test_search_and_group_match_python(spark, pattern):
 def test_search_matches_python_on_random_text(spark, texts):
     pattern = PATTERNS[1]
     df = spark.createDataFrame([(t,) for t in texts], "s string")
-    got = df.select(search(F.col("s"), pattern).alias("hit"),
-                    extract_group(F.col("s"), pattern, "pubMillis").alias("g")).collect()
+    got = df.select(group_matches(F.col("s"), pattern, "pubMillis").alias("found")).collect()
     for t, row in zip(texts, got):
         m = re.search(pattern, t)
-        assert row.hit == bool(m)
+        assert bool(row.found) == bool(m)
         if m:
-            assert row.g == m.group("pubMillis")
+            assert row.found[0] == m.group("pubMillis")
 
 
 def test_leading_dot_star_gets_line_start_lookbehind():

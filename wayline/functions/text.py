@@ -54,11 +54,6 @@ def group_index(pattern: str, name: str) -> int:
     return groups[name]
 
 
-def search(col: Column, pattern: str) -> Column:
-    """True when the Python pattern matches anywhere in ``col`` (``re.search``)."""
-    return col.rlike(java_pattern(pattern))
-
-
-def extract_group(col: Column, pattern: str, name: str) -> Column:
-    """Text of the named group in the first match; '' when nothing matches."""
-    return F.regexp_extract(col, java_pattern(pattern), group_index(pattern, name))
+def group_matches(col: Column, pattern: str, name: str) -> Column:
+    """Text of the named group in every match, in order; empty when nothing matches."""
+    return F.regexp_extract_all(col, F.lit(java_pattern(pattern)), F.lit(group_index(pattern, name)))

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wayline.functions.codes import alert_subtype_code, alert_type_code
-from wayline.functions.text import extract_group, search, strip_ws
+from wayline.functions.text import group_matches, strip_ws
 from wayline.functions.timefuncs import millis_to_utc, utc_day, utc_hour
-from wayline.operators.common import bind_json_object, json_number
+from wayline.operators.common import bind, bind_json_object, json_number
 from wayline.operators.storage import stored
 
 # Pattern that selects alert lines: the line must end with 13 digits (the
@@ -75,12 +75,12 @@ def regex_line_filter(lines: DataFrame, pattern: str = DEFAULT_PATTERN,
     """Keep lines whose stripped text matches ``pattern`` (search semantics).
 
     ``pattern`` uses Python syntax and must have a named group ``group``; its
-    text in the first match becomes ``pub_millis`` (bigint).
+    text in the first match becomes ``pub_millis`` (bigint).  Each line is
+    searched once.
     """
-    stripped = strip_ws(F.col(line_col))
-    return lines.filter(search(stripped, pattern)).withColumn(
-        "pub_millis", extract_group(stripped, pattern, group).try_cast("bigint")
-    )
+    found = bind(lines, "_found", group_matches(strip_ws(F.col(line_col)), pattern, group))
+    return (found.filter(F.size("_found") > 0)
+            .withColumn("pub_millis", F.get("_found", F.lit(0)).try_cast("bigint")).drop("_found"))
 
 
 def in_epoch_window(millis: Column, first_epoch: int, last_epoch: int) -> Column:
@@ -104,16 +104,6 @@ def qualifying_lines(lines: DataFrame, pattern: str = DEFAULT_PATTERN,
     )
 
 
-def qualifies(line: Column, pattern: str, first_epoch: int, last_epoch: int) -> Column:
-    """Column form of ``qualifying_lines`` for one line."""
-    stripped = strip_ws(line)
-    millis = extract_group(stripped, pattern, "pubMillis").try_cast("bigint")
-    return F.when(
-        ~is_jam_line(line) & search(stripped, pattern),
-        F.coalesce(in_epoch_window(millis, first_epoch, last_epoch), F.lit(False)),
-    ).otherwise(F.lit(False))
-
-
 def matching_files(lines: DataFrame, file_regex: str = DEFAULT_PATTERN,
                    first_epoch: int = DEFAULT_FIRST_EPOCH,
                    last_epoch: int = DEFAULT_LAST_EPOCH) -> DataFrame:
@@ -257,8 +247,10 @@ def ingest_stats(lines: DataFrame, first_epoch: int = DEFAULT_FIRST_EPOCH,
     source = lines
     if file_regex != record_regex:
         source = lines_of_matching_files(lines, matching_files(lines, file_regex, first_epoch, last_epoch))
-    study = qualifies(F.col("line"), record_regex, first_epoch, last_epoch)
-    staged = source.select("file_name", "line", is_jam_line(F.col("line")).alias("jam"), study.alias("hit"))
+    staged = source.select("file_name", "line", is_jam_line(F.col("line")).alias("jam"))
+    staged = bind(staged, "_found", F.when(~F.col("jam"), group_matches(strip_ws(F.col("line")), record_regex, "pubMillis")))
+    millis = F.get("_found", F.lit(0)).try_cast("bigint")
+    staged = staged.withColumn("hit", F.coalesce(in_epoch_window(millis, first_epoch, last_epoch), F.lit(False)))
     staged = bind_json_object(staged, "_alert", F.when(F.col("hit"), strip_ws(F.col("line"))),
                               ALERT_JSON_SCHEMA, ["file_name", "jam", "hit"])
     cols = _decode_from_struct(F.col("_alert"))
