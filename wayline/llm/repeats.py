@@ -201,8 +201,9 @@ def remove_repeats(documents: DataFrame, id_col: str = "doc_id", text_col: str =
                .agg(F.collect_list(F.struct("origin", "at")).alias("regions")))
     windows = (docs.join(regions, "id").select("id", "text", "origin", "regions")
                .mapInArrow(_windows_near, "key bigint, check bigint, id bigint"))
-    earliest = (windows.groupBy("key", "check").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"))
-                .where("first_id < last_id").drop("last_id"))
+    # Stored, so that the join below can split the rows of a passage found in very many documents.
+    earliest = stored(windows.groupBy("key", "check").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"))
+                      .where("first_id < last_id").drop("last_id"))
     repeated = (windows.join(earliest, ["key", "check"]).where("id > first_id")
                 .groupBy("id").agg(F.collect_set("key").alias("windows")))
     marked = repeated.join(copies, "id", "full")
