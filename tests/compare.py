@@ -12,7 +12,7 @@ import duckdb
 
 TABLES = [
     "alert_lines", "feed_snapshots", "crash_csv", "state_lookup", "waybill_records",
-    "route_legs", "railroad_roster", "location_points", "region_polygons",
+    "route_legs", "railroad_roster", "location_points", "region_polygons", "recent_crash_csv",
 ]
 
 
