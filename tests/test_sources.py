@@ -36,6 +36,21 @@ def test_capture_folder_lines_and_numbers(spark, scratch_dir):
     assert count_input_files(spark, folder) == 3
 
 
+def test_large_capture_files_are_read_in_blocks(spark, scratch_dir):
+    folder = os.path.join(scratch_dir, "captures")
+    write(f"{folder}/small.json", "one\n\ntwo\r\n")
+    write(f"{folder}/large.json", "".join(f"line {i}\n" for i in range(1, 3000)) + "\n")
+    block = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(block)
+    spark.conf.set(block, "4096")
+    try:
+        rows = sorted((r.file_name, r.line_no, r.line) for r in scan_capture_lines(spark, folder, whole_file_bytes=100).collect())
+    finally:
+        spark.conf.set(block, before)
+    assert rows == [("large.json", i, f"line {i}") for i in range(1, 3000)] + [
+        ("large.json", 3000, ""), ("small.json", 1, "one"), ("small.json", 2, ""), ("small.json", 3, "two\r")]
+
+
 def test_latin1_fixed_width_lines(spark, scratch_dir):
     rec = ("É" + "x" * 899).encode("latin-1")
     write(f"{scratch_dir}/wb/w.txt", rec + b"\n" + rec[:10] + b"\n", mode="wb")

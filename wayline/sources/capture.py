@@ -5,15 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wayline.sources.text import numbered_lines
+
+# Capture files up to this size are read as one value.
+WHOLE_FILE_BYTES = 16 * 1024 * 1024
+
 
 def scan_capture_lines(spark: SparkSession, folder: str, line_numbers: bool = True,
-                       ignore_corrupt_files: bool = False, recursive: bool = False) -> DataFrame:
+                       ignore_corrupt_files: bool = False, recursive: bool = False,
+                       whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
     """Read every line of every file in ``folder``.
 
     Returns ``file_path, file_name, line_no, line``.  With ``line_numbers``
-    each file is read whole and split, which numbers its lines (1-based);
-    this suits capture files, which are small.  Without it lines are read by
-    Spark's splittable line reader and ``line_no`` is NULL.  A trailing line
+    lines are numbered from 1 in each file: files of up to ``whole_file_bytes``,
+    as capture files usually are, are read whole and split, which needs no
+    shuffle; larger ones are read in blocks by several tasks.  Without it lines
+    are read by Spark's splittable line reader and ``line_no`` is NULL.  A trailing line
     break does not add an empty last line.  Unreadable files are skipped when
     ``ignore_corrupt_files`` is set.
     """
@@ -27,7 +34,8 @@ def scan_capture_lines(spark: SparkSession, folder: str, line_numbers: bool = Tr
             F.lit(None).cast("int").alias("line_no"),
             F.col("value").alias("line"),
         )
-    files = reader.text(folder, wholetext=True).select(
+    small = F.col("_metadata.file_size") <= whole_file_bytes
+    files = reader.text(folder, wholetext=True).where(small).select(
         F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_name").alias("file_name"),
         F.split(F.col("value"), "\n").alias("_lines"),
@@ -39,7 +47,7 @@ def scan_capture_lines(spark: SparkSession, folder: str, line_numbers: bool = Tr
     last_empty = (F.col("_pos") == F.col("_n") - 1) & (F.col("line") == "")
     return exploded.filter(~last_empty).select(
         "file_path", "file_name", (F.col("_pos") + 1).cast("int").alias("line_no"), "line"
-    )
+    ).unionByName(numbered_lines(reader.text(folder, wholetext=False, lineSep="\n").where(~small)))
 
 
 def count_input_files(spark: SparkSession, folder: str, recursive: bool = True) -> int:

@@ -36,18 +36,24 @@ def scan_delimited(spark: SparkSession, path: str, first_row: int = 2) -> DataFr
     before ``first_row`` (the header when it is 2) are dropped.  Splitting and
     type checks are done by ``wayline.operators.validation``.
 
-    A large file is read in blocks by several tasks.  The lines of each block
-    are counted first; a line's number is its place in the block plus the
-    lines of the blocks before it.
+    A large file is read in blocks by several tasks.
     """
-    lines = spark.read.text(path, lineSep="\n").select(
-        F.col("_metadata.file_path").alias("_path"), F.col("_metadata.file_name").alias("file_name"),
-        F.col("_metadata.file_block_start").alias("_block"),
-        F.monotonically_increasing_id().alias("_row"), F.regexp_replace("value", r"\r\z", "").alias("line"))
-    before = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = (lines.groupBy("_path", "_block").agg(F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_n"))
-              .select("_path", "_block", (F.coalesce(F.sum("_n").over(before), F.lit(0)) - F.col("_first") + 1)
+    lines = numbered_lines(spark.read.text(path, lineSep="\n"))
+    return lines.select("file_name", "line_no", F.regexp_replace("line", r"\r\z", "").alias("line")).filter(F.col("line_no") >= first_row)
+
+
+def numbered_lines(text: DataFrame) -> DataFrame:
+    """Lines of a text source as ``file_path, file_name, line_no, line``, numbered from 1 in each file.
+
+    The lines of each block of a file are counted first; a line's number is its
+    place in the block plus the lines of the blocks before it.
+    """
+    lines = text.select(
+        F.col("_metadata.file_path").alias("file_path"), F.col("_metadata.file_name").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("_block"), F.monotonically_increasing_id().alias("_row"), F.col("value").alias("line"))
+    before = Window.partitionBy("file_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = (lines.groupBy("file_path", "_block").agg(F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_n"))
+              .select("file_path", "_block", (F.coalesce(F.sum("_n").over(before), F.lit(0)) - F.col("_first") + 1)
                       .alias("_shift")))
-    return (lines.join(blocks, ["_path", "_block"])
-            .select("file_name", (F.col("_row") + F.col("_shift")).cast("int").alias("line_no"), "line")
-            .filter(F.col("line_no") >= first_row))
+    return lines.join(blocks, ["file_path", "_block"]).select(
+        "file_path", "file_name", (F.col("_row") + F.col("_shift")).cast("int").alias("line_no"), "line")
