@@ -71,6 +71,22 @@ def test_decode_defaults_codes_and_reasons(spark):
     assert rows[1].latitude == 41.5 and rows[1].longitude == -87.3
 
 
+def test_time_and_position_must_be_numbers(spark):
+    lines = frame(spark, [
+        ("a", 1, alert(pubMillis="1460000000000")),
+        ("a", 2, alert(pubMillis=1460000000000.5)),
+        ("a", 3, alert(pubMillis=10 ** 30)),
+        ("a", 4, alert(location={"x": "-87.3", "y": 41.5})),
+        ("a", 5, alert(location={"x": -87.3, "y": "NaN"})),
+        ("a", 6, alert(location="here")),
+        ("a", 7, alert(location={"x": -87, "y": 4.15e1}, street=12)),
+        ("a", 8, alert(location={"x": None, "y": 4.15e1})),
+    ])
+    rows = {r.line_no: r for r in A.decode_alerts(lines).collect()}
+    assert [rows[i].reject_reason for i in range(1, 9)] == ["no_pub_millis"] * 3 + ["no_location"] * 3 + [None, "no_location"]
+    assert (rows[7].longitude, rows[7].latitude, rows[7].street, rows[7].report_rating) == (-87.0, 41.5, "12", rows[8].report_rating)
+
+
 def test_in_file_duplicates_compare_exact_text_within_a_file(spark):
     line = alert()
     lines = frame(spark, [("a", 1, line), ("a", 2, line), ("a", 3, line), ("a", 4, line + " "),

@@ -36,16 +36,16 @@ STUDY_COLUMNS = [
     "report_time_utc", "latitude", "longitude",
 ]
 
-# Alert keys read from a line.  Every value is read as text and cast later,
-# so numeric text such as "7" is accepted and a bad value is reported instead
-# of hiding the whole record.
+# Alert keys read from a line.  The time and the position must be JSON numbers.
+# Other values are read as text and cast later, so numeric text such as "7" is
+# accepted and a bad value is reported instead of hiding the whole record.
 ALERT_JSON_SCHEMA = T.StructType(
     [T.StructField(name, T.StringType()) for name in (
         "uuid", "city", "reportRating", "confidence", "reliability", "type",
-        "subtype", "roadType", "magvar", "street", "pubMillis",
+        "subtype", "roadType", "magvar", "street",
     )]
-    + [T.StructField("location", T.StructType(
-        [T.StructField("x", T.StringType()), T.StructField("y", T.StringType())]))]
+    + [T.StructField("pubMillis", T.LongType()), T.StructField("location", T.StructType(
+        [T.StructField("x", T.DoubleType()), T.StructField("y", T.DoubleType())]))]
 )
 
 # Integer keys that must hold an integer (or integer text) when present.
@@ -158,9 +158,9 @@ def decode_alerts(lines: DataFrame, line_col: str = "line",
 
 def _decode_from_struct(parsed: Column) -> dict[str, Column]:
     bad_json = parsed.isNull()
-    millis = parsed["pubMillis"].try_cast("bigint")
-    lon = json_number(parsed["location"]["x"])
-    lat = json_number(parsed["location"]["y"])
+    millis = parsed["pubMillis"]
+    lon = parsed["location"]["x"]
+    lat = parsed["location"]["y"]
     numbers = {out: parsed[key].try_cast("smallint") for key, out in _SMALLINT_KEYS.items()}
     bad_number = F.lit(False)
     for key, out in _SMALLINT_KEYS.items():

@@ -330,9 +330,11 @@ typed AS (
     CASE WHEN ok THEN {_sql_num('reliability')} END AS raw_reliability,
     CASE WHEN ok THEN {_sql_num('roadType')} END AS raw_road_type,
     CASE WHEN ok THEN {_sql_num('magvar')} END AS raw_magvar,
-    CASE WHEN ok THEN TRY_CAST({_sql_num('pubMillis')} AS BIGINT) END AS pub_millis,
-    CASE WHEN ok THEN TRY_CAST(json_extract_string(s, '$.location.x') AS DOUBLE) END AS longitude,
-    CASE WHEN ok THEN TRY_CAST(json_extract_string(s, '$.location.y') AS DOUBLE) END AS latitude
+    CASE WHEN ok AND json_type(s, '$.pubMillis') <> 'VARCHAR' THEN TRY_CAST({_sql_num('pubMillis')} AS BIGINT) END AS pub_millis,
+    CASE WHEN ok AND json_type(s, '$.location.x') <> 'VARCHAR'
+      THEN TRY_CAST(json_extract_string(s, '$.location.x') AS DOUBLE) END AS longitude,
+    CASE WHEN ok AND json_type(s, '$.location.y') <> 'VARCHAR'
+      THEN TRY_CAST(json_extract_string(s, '$.location.y') AS DOUBLE) END AS latitude
   FROM fields
 ),
 decoded_all AS (
