@@ -5,9 +5,11 @@ import os
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, duckdb_rows
 from tests.conftest import data_root
+from wayline.operators.geo import _CELL, _in_blocks, proximity_pairs
 from wayline.plans import geo as P
 
 SQL_CASES = [
@@ -86,6 +88,29 @@ def test_proximity_pairs_match_brute_force(spark, folder):
     assert len(got) > 0
 
 
+def test_crowded_cells_are_compared_in_blocks(spark):
+    # A dense cluster at one place, and scattered points around it.
+    rng = np.random.default_rng(5)
+    rows = [(f"c{i}", 41.0, -87.0 + i * 1e-7) for i in range(300)]
+    rows += [(f"s{i}", *map(float, p)) for i, p in enumerate(rng.uniform((40.8, -87.2), (41.2, -86.8), (100, 2)))]
+    points = spark.createDataFrame(rows, "apt_id string, lat double, lon double")
+    whole = proximity_pairs(points, crowd=None)
+    blocks = proximity_pairs(points, crowd=20)
+    expected = sorted(map(tuple, whole.collect()))
+    assert len(expected) > 300 * 299 and sorted(map(tuple, blocks.collect())) == expected
+
+
+def test_blocks_hold_few_rows(spark):
+    rows = spark.range(1000).select(F.col("id").cast("string").alias("a"), *[F.lit(0).alias(c) for c in _CELL])
+    reaching = rows.groupBy(*_CELL).agg(F.count(F.lit(1)).alias("_n"))
+    left, right = _in_blocks(rows, rows.withColumnRenamed("a", "b"), list(_CELL), reaching, 100)
+    block = ["_lpart", "_rpart"]
+    for side in (left, right):
+        sizes = [r["count"] for r in side.groupBy(*block).count().collect()]
+        assert len(sizes) == 100 and max(sizes) < 200
+    assert left.join(right, block).select("a", "b").distinct().count() == left.join(right, block).count() == 1_000_000
+
+
 def test_ellipsoid_distance_matches_numpy(spark, sf001):
     got = {r.apt_id: r.nm for r in P.ellipsoid_distance_nm(spark, sf001).collect()}
     pts = _current_points(sf001)

@@ -17,6 +17,9 @@ from wayline.functions.geodesy import (ellipsoid_distance_nm, normal_angle_bound
                                        unit_normal)
 from wayline.operators.common import bind
 
+# Rows of a grid cell above which a proximity join compares it in blocks.
+CROWD = 5000
+
 # Default grid cell of the point-in-polygon join, in degrees.
 RING_CELL_DEGREES = 1.0
 
@@ -47,6 +50,7 @@ def current_points(points: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- proximity
 
+_CELL = ("_cx", "_cy", "_cz")
 _OFFSETS = list(itertools.product((-1, 0, 1), repeat=3))
 
 
@@ -60,10 +64,38 @@ def _with_cell(df: DataFrame, lat: str, lon: str, side: float, prefix: str) -> D
     )
 
 
+def _reached_cells(df: DataFrame) -> DataFrame:
+    """Each row once for its own cell and once for each of the 26 around it."""
+    offsets = F.array(*[F.array(*[F.lit(v) for v in o]) for o in _OFFSETS])
+    return df.select("*", F.explode(offsets).alias("_o")).withColumns(
+        {c: F.col(c) + F.col("_o")[i] for i, c in enumerate(_CELL)}).drop("_o")
+
+
+def _in_blocks(lhs: DataFrame, rhs: DataFrame, keys: list[str], reaching: DataFrame,
+               crowd: int) -> tuple[DataFrame, DataFrame]:
+    """Give both sides the join columns ``_lpart`` and ``_rpart``.
+
+    ``reaching`` counts the left rows of each cell.  In a crowded cell the rows
+    of each side are dealt into parts by a hash of their values, and each part is copied to every part of the other side, so each
+    pair still meets exactly once.  Other cells are a single block.
+    """
+    held = rhs.groupBy(*keys).agg(F.count(F.lit(1)).alias("_m"))
+    crowded = reaching.join(held, keys).where((F.col("_n") > crowd) | (F.col("_m") > crowd)).select(
+        *keys, F.ceil(F.col("_n") / crowd).alias("_lparts"), F.ceil(F.col("_m") / crowd).alias("_rparts"))
+
+    def dealt(df: DataFrame, own: str, other: str) -> DataFrame:
+        parts = {side: F.coalesce(f"{side}s", F.lit(1)) for side in (own, other)}
+        return df.join(crowded, keys, "left").select(
+            *df.columns, F.pmod(F.xxhash64(*df.columns), parts[own]).alias(own),
+            F.explode(F.sequence(F.lit(0).cast("bigint"), parts[other] - 1)).alias(other))
+
+    return dealt(lhs, "_lpart", "_rpart"), dealt(rhs, "_rpart", "_lpart")
+
+
 def proximity_join(left: DataFrame, right: DataFrame, max_nm: float = 3.0,
                    left_id: str = "apt_id", right_id: str = "other_id",
                    exclude_same_id: bool = True, min_nm: float | None = None,
-                   extra_keys: tuple[str, ...] = ()) -> DataFrame:
+                   extra_keys: tuple[str, ...] = (), crowd: int | None = None) -> DataFrame:
     """All pairs (left row, right row) closer than ``max_nm`` on WGS-84.
 
     Inputs have ``lat`` and ``lon`` columns (degrees) and an id column.  Each
@@ -77,25 +109,28 @@ def proximity_join(left: DataFrame, right: DataFrame, max_nm: float = 3.0,
     ``other_lon``) and ``nm``; pairs at distance 0 count.  ``extra_keys``
     are further equi-join columns present on both sides (such as a time
     bucket); they are dropped from the output.
+
+    With ``crowd``, a cell that holds more rows than that is compared in
+    blocks of about ``crowd`` by ``crowd`` rows, so that a dense cluster is
+    spread over tasks.  Both inputs are then read twice, first to be counted.
     """
     bound = normal_angle_bound(max_nm)
     side = bound * (1 + 1e-6)
     chord_sq = (2 * math.sin(min(bound, math.pi) / 2)) ** 2 * (1 + 1e-9)
-    offsets = F.array(*[F.array(*[F.lit(v) for v in o]) for o in _OFFSETS])
-
-    lhs = _with_cell(left, "lat", "lon", side, "_l")
-    lhs = lhs.select("*", F.explode(offsets).alias("_o")).select(
-        *[c for c in lhs.columns if c not in ("_lcx", "_lcy", "_lcz")],
-        (F.col("_lcx") + F.col("_o")[0]).alias("_cx"),
-        (F.col("_lcy") + F.col("_o")[1]).alias("_cy"),
-        (F.col("_lcz") + F.col("_o")[2]).alias("_cz"),
-    )
+    placed = _with_cell(left, "lat", "lon", side, "_l").withColumnsRenamed(
+        {"_lcx": "_cx", "_lcy": "_cy", "_lcz": "_cz"})
+    lhs = _reached_cells(placed)
     rhs = right.select(*[F.col(c).alias(f"other_{c}") if c in ("lat", "lon") else F.col(c)
                          for c in right.columns])
     rhs = _with_cell(rhs, "other_lat", "other_lon", side, "_r").withColumnsRenamed(
         {"_rcx": "_cx", "_rcy": "_cy", "_rcz": "_cz"})
 
-    pairs = lhs.join(rhs, ["_cx", "_cy", "_cz", *extra_keys], "inner").drop(*extra_keys)
+    keys = [*_CELL, *extra_keys]
+    if crowd:
+        reaching = _reached_cells(placed.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))).groupBy(*keys).agg(F.sum("_n").alias("_n"))
+        lhs, rhs = _in_blocks(lhs, rhs, keys, reaching, crowd)
+        keys += ["_lpart", "_rpart"]
+    pairs = lhs.join(rhs, keys, "inner").drop(*extra_keys)
     if exclude_same_id:
         pairs = pairs.filter(F.col(left_id) != F.col(right_id))
     chord = (F.pow(F.col("_lx") - F.col("_rx"), 2) + F.pow(F.col("_ly") - F.col("_ry"), 2)
@@ -109,11 +144,11 @@ def proximity_join(left: DataFrame, right: DataFrame, max_nm: float = 3.0,
     return result
 
 
-def proximity_pairs(points: DataFrame, max_nm: float = 3.0) -> DataFrame:
+def proximity_pairs(points: DataFrame, max_nm: float = 3.0, crowd: int | None = CROWD) -> DataFrame:
     """Ordered pairs (apt_id, other_id, nm) of distinct ids closer than max_nm."""
     pts = points.select("apt_id", "lat", "lon")
     other = pts.withColumnRenamed("apt_id", "other_id")
-    return proximity_join(pts, other, max_nm).select("apt_id", "other_id", "nm")
+    return proximity_join(pts, other, max_nm, crowd=crowd).select("apt_id", "other_id", "nm")
 
 
 def neighbor_lists(pairs: DataFrame) -> DataFrame:

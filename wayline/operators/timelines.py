@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wayline.functions.geodesy import unit_normal
-from wayline.operators.geo import proximity_join, valid_coordinates
+from wayline.operators.geo import CROWD, proximity_join, valid_coordinates
 from wayline.operators.graph import least_connected
 from wayline.operators.storage import stored
 
@@ -41,7 +41,8 @@ def alert_incidents(alerts: DataFrame, max_nm: float = 3.0, max_hours: float = 2
     # Each pair of neighbouring periods meets once, from the later one.
     left = placed.withColumn("period", F.explode(F.array(F.col("period"), F.col("period") - 1)))
     right = placed.select("lat", "lon", "alert_type", "period", F.col("head").alias("other_head"), F.col("pub_millis").alias("other_millis"))
-    near = proximity_join(left, right, max_nm, left_id="head", right_id="other_head", extra_keys=("period", "alert_type"))
+    near = proximity_join(left, right, max_nm, left_id="head", right_id="other_head",
+                          extra_keys=("period", "alert_type"), crowd=CROWD)
     links = near.where(F.abs(F.col("pub_millis") - F.col("other_millis")) <= span).select(
         F.col("head").alias("a"), F.col("other_head").alias("b")).distinct()
     roots = least_connected(links).withColumnRenamed("node", "head")
