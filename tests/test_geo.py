@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, duckdb_rows
 from tests.conftest import data_root
-from wayline.operators.geo import _CELL, _in_blocks, proximity_pairs
+from wayline.functions.geodesy import normal_angle_bound
+from wayline.operators.geo import (_CELL, CELL_REACHES, _in_blocks, _in_reached_cells, _with_normal, proximity_pairs,
+                                   space_time_join)
 from wayline.plans import geo as P
 
 SQL_CASES = [
@@ -111,6 +113,28 @@ def test_blocks_hold_few_rows(spark):
     assert left.join(right, block).select("a", "b").distinct().count() == left.join(right, block).count() == 1_000_000
 
 
+def test_points_are_copied_to_few_cells(spark):
+    points = spark.range(5000).select((F.rand(1) * 10 + 38).alias("lat"), (F.rand(2) * 10 - 90).alias("lon"))
+    reach = normal_angle_bound(3.0)
+    copies = _in_reached_cells(_with_normal(points, "lat", "lon", "_l"), "_l", CELL_REACHES * reach, reach)
+    assert 5000 < copies.count() < 5 * 5000
+
+
+def test_space_time_join_equals_all_pairs(spark):
+    """Made-up events, with gaps of exactly the window and just over it."""
+    events = spark.range(400).select(
+        F.col("id").alias("a"), (41 + F.rand(3) * 0.3).alias("lat"), (F.rand(4) * 0.3 - 87).alias("lon"),
+        F.timestamp_seconds(F.floor(F.rand(5) * 60) * 600 - 7200).alias("event_time")).localCheckpoint()
+    other = events.withColumnRenamed("a", "b").withColumn(
+        "event_time", F.timestamp_micros(F.unix_micros("event_time") + F.when(F.col("b") % 2 == 0, 1).otherwise(0)))
+    found = space_time_join(events, other, 3.0, 1200, "a", "b").select("a", "b").collect()
+    rows, others = events.collect(), other.collect()
+    lat, lon = (np.array([r[c] for r in rows]) for c in ("lat", "lon"))
+    expected = {(r.a, o.b) for r in rows for o, nm in zip(others, vincenty_nm(np.full(400, r.lat), np.full(400, r.lon), lat, lon))
+                if nm < 3 and abs((r.event_time - o.event_time).total_seconds()) <= 1200}
+    assert len(found) == len(expected) > 1000 and {tuple(r) for r in found} == expected
+
+
 def test_ellipsoid_distance_matches_numpy(spark, sf001):
     got = {r.apt_id: r.nm for r in P.ellipsoid_distance_nm(spark, sf001).collect()}
     pts = _current_points(sf001)

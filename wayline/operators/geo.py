@@ -1,7 +1,7 @@
 """Geographic operators: point lists, proximity joins and point-in-polygon.
 
 Both joins avoid a nested loop.  Points are bucketed in grid cells, the other
-side is expanded to the cells it can reach, and an equi-join on the cell
+side is copied to the cells it can reach, and an equi-join on the cell
 brings together only the candidates; the exact test runs on those.
 """
 
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from wayline.functions.geodesy import (ellipsoid_distance_nm, normal_angle_bound,
                                        unit_normal)
 from wayline.operators.common import bind
+from wayline.operators.storage import stored
 
 # Rows of a grid cell above which a proximity join compares it in blocks.
 CROWD = 5000
@@ -53,22 +54,39 @@ def current_points(points: DataFrame) -> DataFrame:
 _CELL = ("_cx", "_cy", "_cz")
 _OFFSETS = list(itertools.product((-1, 0, 1), repeat=3))
 
+# Width of a grid cell, and of a time bucket, in reaches of a join.  Most points
+# lie further than one reach from their cell's edge, so few need a second copy.
+CELL_REACHES = 4
 
-def _with_cell(df: DataFrame, lat: str, lon: str, side: float, prefix: str) -> DataFrame:
+
+def _with_normal(df: DataFrame, lat: str, lon: str, prefix: str) -> DataFrame:
     x, y, z = unit_normal(F.col(lat), F.col(lon))
-    return df.select(
-        "*",
-        x.alias(f"{prefix}x"), y.alias(f"{prefix}y"), z.alias(f"{prefix}z"),
-        F.floor(x / side).alias(f"{prefix}cx"), F.floor(y / side).alias(f"{prefix}cy"),
-        F.floor(z / side).alias(f"{prefix}cz"),
-    )
+    return df.select("*", x.alias(f"{prefix}x"), y.alias(f"{prefix}y"), z.alias(f"{prefix}z"))
+
+
+def _in_cell(df: DataFrame, prefix: str, side: float) -> DataFrame:
+    """Each row with the cell that holds it."""
+    return df.withColumns({cell: F.floor(F.col(f"{prefix}{axis}") / side) for cell, axis in zip(_CELL, "xyz")})
 
 
-def _reached_cells(df: DataFrame) -> DataFrame:
-    """Each row once for its own cell and once for each of the 26 around it."""
+def _in_reached_cells(df: DataFrame, prefix: str, side: float, reach: float) -> DataFrame:
+    """Each row once for every cell that a cube of ``reach`` to each side of it touches."""
+    for cell, axis in zip(_CELL, "xyz"):
+        at = F.col(f"{prefix}{axis}")
+        df = df.select("*", F.explode(F.sequence(F.floor((at - reach) / side), F.floor((at + reach) / side))).alias(cell))
+    return df
+
+
+def _reaching(lhs: DataFrame, keys: list[str], crowd: int) -> DataFrame:
+    """Cells that many left rows may reach, with ``_n``: the rows in and around each.
+
+    Cells of few rows are left out first; all those around a cell add up to
+    less than ``crowd``.
+    """
+    held = lhs.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > crowd / len(_OFFSETS))
     offsets = F.array(*[F.array(*[F.lit(v) for v in o]) for o in _OFFSETS])
-    return df.select("*", F.explode(offsets).alias("_o")).withColumns(
-        {c: F.col(c) + F.col("_o")[i] for i, c in enumerate(_CELL)}).drop("_o")
+    around = held.select("*", F.explode(offsets).alias("_o")).withColumns({c: F.col(c) + F.col("_o")[i] for i, c in enumerate(_CELL)})
+    return around.groupBy(*keys).agg(F.sum("_n").alias("_n"))
 
 
 def _in_blocks(lhs: DataFrame, rhs: DataFrame, keys: list[str], reaching: DataFrame,
@@ -77,11 +95,13 @@ def _in_blocks(lhs: DataFrame, rhs: DataFrame, keys: list[str], reaching: DataFr
 
     ``reaching`` counts the left rows of each cell.  In a crowded cell the rows
     of each side are dealt into parts by a hash of their values, and each part is copied to every part of the other side, so each
-    pair still meets exactly once.  Other cells are a single block.
+    pair still meets exactly once.  Other cells are a single block.  Few cells
+    are crowded; their list is stored first, so that it can be joined without moving the rows.
     """
-    held = rhs.groupBy(*keys).agg(F.count(F.lit(1)).alias("_m"))
-    crowded = reaching.join(held, keys).where((F.col("_n") > crowd) | (F.col("_m") > crowd)).select(
-        *keys, F.ceil(F.col("_n") / crowd).alias("_lparts"), F.ceil(F.col("_m") / crowd).alias("_rparts"))
+    held = rhs.groupBy(*keys).agg(F.count(F.lit(1)).alias("_m")).where(F.col("_m") > crowd)
+    counts = reaching.where(F.col("_n") > crowd).select(*keys, "_n", F.lit(1).alias("_m")).unionByName(
+        held.select(*keys, F.lit(1).alias("_n"), "_m"))
+    crowded = stored(counts.groupBy(*keys).agg(F.ceil(F.max("_n") / crowd).alias("_lparts"), F.ceil(F.max("_m") / crowd).alias("_rparts")))
 
     def dealt(df: DataFrame, own: str, other: str) -> DataFrame:
         parts = {side: F.coalesce(f"{side}s", F.lit(1)) for side in (own, other)}
@@ -99,11 +119,11 @@ def proximity_join(left: DataFrame, right: DataFrame, max_nm: float = 3.0,
     """All pairs (left row, right row) closer than ``max_nm`` on WGS-84.
 
     Inputs have ``lat`` and ``lon`` columns (degrees) and an id column.  Each
-    point's surface normal is bucketed in a 3-D grid whose cell is no smaller
-    than the widest normal angle two points ``max_nm`` apart can have
-    (``normal_angle_bound``); the left side is expanded to its 27 neighbour
-    cells, so each candidate pair meets exactly once in an equi-join, with
-    no special case at the poles or the antimeridian.  A chord test on the
+    point's surface normal is bucketed in a 3-D grid whose cell is several
+    times as wide as the widest normal angle two points ``max_nm`` apart can
+    have (``normal_angle_bound``); a left row is copied only to the cells that
+    lie within that angle, so each candidate pair meets exactly once in an
+    equi-join, with no special case at the poles or the antimeridian.  A chord test on the
     normals drops most candidates cheaply before the exact geodesic.
     Output: both sides' columns (right coordinates as ``other_lat``,
     ``other_lon``) and ``nm``; pairs at distance 0 count.  ``extra_keys``
@@ -115,28 +135,27 @@ def proximity_join(left: DataFrame, right: DataFrame, max_nm: float = 3.0,
     spread over tasks.  Both inputs are then read twice, first to be counted.
     """
     bound = normal_angle_bound(max_nm)
-    side = bound * (1 + 1e-6)
+    reach = bound * (1 + 1e-6)
+    side = CELL_REACHES * reach
     chord_sq = (2 * math.sin(min(bound, math.pi) / 2)) ** 2 * (1 + 1e-9)
-    placed = _with_cell(left, "lat", "lon", side, "_l").withColumnsRenamed(
-        {"_lcx": "_cx", "_lcy": "_cy", "_lcz": "_cz"})
-    lhs = _reached_cells(placed)
+    placed = _with_normal(left, "lat", "lon", "_l")
+    lhs = _in_reached_cells(placed, "_l", side, reach)
     rhs = right.select(*[F.col(c).alias(f"other_{c}") if c in ("lat", "lon") else F.col(c)
                          for c in right.columns])
-    rhs = _with_cell(rhs, "other_lat", "other_lon", side, "_r").withColumnsRenamed(
-        {"_rcx": "_cx", "_rcy": "_cy", "_rcz": "_cz"})
+    rhs = _in_cell(_with_normal(rhs, "other_lat", "other_lon", "_r"), "_r", side)
 
     keys = [*_CELL, *extra_keys]
     if crowd:
-        reaching = _reached_cells(placed.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))).groupBy(*keys).agg(F.sum("_n").alias("_n"))
-        lhs, rhs = _in_blocks(lhs, rhs, keys, reaching, crowd)
+        lhs, rhs = _in_blocks(lhs, rhs, keys, _reaching(_in_cell(placed, "_l", side), keys, crowd), crowd)
         keys += ["_lpart", "_rpart"]
     pairs = lhs.join(rhs, keys, "inner").drop(*extra_keys)
     if exclude_same_id:
         pairs = pairs.filter(F.col(left_id) != F.col(right_id))
     chord = (F.pow(F.col("_lx") - F.col("_rx"), 2) + F.pow(F.col("_ly") - F.col("_ry"), 2)
              + F.pow(F.col("_lz") - F.col("_rz"), 2))
-    pairs = pairs.filter(chord <= F.lit(chord_sq))
-    nm = ellipsoid_distance_nm(F.col("lat"), F.col("lon"), F.col("other_lat"), F.col("other_lon"))
+    # As one expression, since the optimizer may test the costly distance before other conditions.
+    nm = F.when(chord <= F.lit(chord_sq),
+                ellipsoid_distance_nm(F.col("lat"), F.col("lon"), F.col("other_lat"), F.col("other_lon")))
     keep = [c for c in pairs.columns if not c.startswith("_")]
     result = pairs.select(*keep, nm.alias("nm")).filter(F.col("nm") < max_nm)
     if min_nm is not None:

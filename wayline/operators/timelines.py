@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wayline.functions.geodesy import unit_normal
-from wayline.operators.geo import CROWD, proximity_join, valid_coordinates
+from wayline.operators.geo import CELL_REACHES, CROWD, proximity_join, valid_coordinates
 from wayline.operators.graph import least_connected
 from wayline.operators.storage import stored
 
@@ -37,13 +37,16 @@ def alert_incidents(alerts: DataFrame, max_nm: float = 3.0, max_hours: float = 2
     cell = [F.floor(c / side) for c in unit_normal(F.col("lat"), F.col("lon"))]
     placed = every.where(valid_coordinates(F.col("lat"), F.col("lon"))).withColumn("cell", F.struct("alert_type", period, *cell))
     heads = placed.groupBy("cell").agg(F.min("uuid").alias("head"))
-    placed = stored(placed.join(heads, "cell").drop("cell").withColumn("period", period))
-    # Each pair of neighbouring periods meets once, from the later one.
-    left = placed.withColumn("period", F.explode(F.array(F.col("period"), F.col("period") - 1)))
-    right = placed.select("lat", "lon", "alert_type", "period", F.col("head").alias("other_head"), F.col("pub_millis").alias("other_millis"))
+    placed = stored(placed.join(heads, "cell").drop("cell"))
+    # Times are cut into stretches of several spans.  The later alert of a pair looks back into those its span touches.
+    stretch = CELL_REACHES * (span + 1)
+    touched = F.sequence(F.floor((F.col("pub_millis") - span) / stretch), F.floor(F.col("pub_millis") / stretch))
+    left = placed.select("lat", "lon", "alert_type", "head", "pub_millis", F.explode(touched).alias("stretch"))
+    right = placed.select("lat", "lon", "alert_type", F.floor(F.col("pub_millis") / stretch).alias("stretch"),
+                          F.col("head").alias("other_head"), F.col("pub_millis").alias("other_millis"))
     near = proximity_join(left, right, max_nm, left_id="head", right_id="other_head",
-                          extra_keys=("period", "alert_type"), crowd=CROWD)
-    links = near.where(F.abs(F.col("pub_millis") - F.col("other_millis")) <= span).select(
+                          extra_keys=("stretch", "alert_type"), crowd=CROWD)
+    links = near.where((F.col("pub_millis") - F.col("other_millis")).between(0, span)).select(
         F.col("head").alias("a"), F.col("other_head").alias("b")).distinct()
     roots = least_connected(links).withColumnRenamed("node", "head")
     joined = every.join(placed.select("uuid", "head"), "uuid", "left").join(roots, "head", "left").select(
