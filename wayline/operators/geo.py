@@ -291,16 +291,16 @@ def space_time_join(left: DataFrame, right: DataFrame, max_nm: float, window_sec
     most ``window_seconds``.
 
     Both sides carry ``lat``, ``lon`` and ``time_col`` (TIMESTAMP).  Time is
-    cut into buckets of the window's width and the left side is expanded to
-    its neighbouring buckets, so the equi-join key is (space cell, time
-    bucket): a place reported all year long meets only the left rows of
-    nearby times.  The right side's time comes out as ``other_<time_col>``.
+    cut into buckets a few windows wide and a left row is copied to those its
+    window touches, so the equi-join key is (space cell, time bucket): a place
+    reported all year long meets only the left rows of nearby times.  The
+    right side's time comes out as ``other_<time_col>``.
     """
-    def bucket(c: str) -> Column:
-        return F.floor(F.unix_seconds(F.col(c)) / window_seconds)
+    def bucket(c: str, shift: int = 0) -> Column:
+        return F.floor((F.unix_seconds(F.col(c)) + shift) / (CELL_REACHES * window_seconds))
 
-    lhs = left.select("*", F.explode(F.array(*[bucket(time_col) + d for d in (-1, 0, 1)]))
-                      .alias("time_bucket"))
+    touched = F.sequence(bucket(time_col, -window_seconds), bucket(time_col, window_seconds))
+    lhs = left.select("*", F.explode(touched).alias("time_bucket"))
     rhs = right.withColumnRenamed(time_col, f"other_{time_col}").withColumn(
         "time_bucket", bucket(f"other_{time_col}"))
     pairs = proximity_join(lhs, rhs, max_nm, left_id=left_id, right_id=right_id,
