@@ -102,3 +102,15 @@ def test_history_of_one_busy_alert(spark):
             expected["busy", version] = (0, rating, f"f{i:05}")
         expected["busy", version] = (expected["busy", version][0] + 1, *expected["busy", version][1:])
     assert found == expected
+
+
+def test_history_keeps_runs_instead_of_reports(spark):
+    """Made-up reports of one alert whose state changes once."""
+    lines = spark.range(2000).select(
+        F.col("id").alias("line_id"), F.format_string("f%04d", "id").alias("file_name"), F.lit(1).alias("line_no"),
+        F.format_string('{"uuid":"u","confidence":%d,"pubMillis":1490000000000,"location":{"x":-86.0,"y":40.0}}',
+                        F.floor(F.col("id") / 1500)).alias("line"))
+    history = A.alert_history(A.decoded_alerts(A.decode_alerts(lines)))
+    assert spark.read.parquet(*history.inputFiles()).count() < 100
+    assert sorted((r.version, r.reports, r.first_file, r.last_file) for r in history.collect()) == [
+        (1, 1500, "f0000", "f1499"), (2, 500, "f1500", "f1999")]

@@ -334,17 +334,19 @@ def duplicates_report(duplicates: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- per alert
 
-def collapse_alerts(decoded: DataFrame) -> DataFrame:
+def collapse_alerts(decoded: DataFrame, last_report: bool = False) -> DataFrame:
     """One row per uuid: its latest captured state, report and file counts.
 
     Capture order is (file_name, line_no).  All aggregates are partial, so a
     uuid present in every file is combined on each partition first; the
     distinct file count is planned as a two-level aggregation keyed first by
-    (uuid, file_name).
+    (uuid, file_name).  ``last_report`` adds the place of the latest report as
+    a column of that name.
     """
     order = F.struct("file_name", "line_no")
     state = F.struct("pub_millis", "alert_type", "alert_subtype", "confidence",
-                     "reliability", "latitude", "longitude", "street")
+                     "reliability", "latitude", "longitude", "street",
+                     *([order.alias("last_report")] if last_report else []))
     return (decoded.filter(F.col("uuid").isNotNull())
             .groupBy("uuid")
             .agg(
@@ -363,30 +365,41 @@ def alert_history(decoded: DataFrame) -> DataFrame:
     A version is a run of reports that agree in every decoded column (NULL
     equals NULL); a state that returns after a change is a new version.
     Reports are cut into ranges of that order, so one busy alert is spread
-    over many tasks.  Versions are counted within each range; what the ranges
-    before add follows from their first and last states and their counts.
+    over many tasks.  Versions are counted within each range, and are final for
+    alerts that lie in one.  For the others, what the ranges before add follows
+    from their first and last states and their counts.
     """
     state = [c for c in STUDY_COLUMNS if c != "uuid"]
     order = ["file_name", "line_no", "line_id"]
     rows = decoded.filter(F.col("uuid").isNotNull()).select("uuid", *order, F.struct(*state).alias("state"))
     rows = rows.repartitionByRange("uuid", *order).withColumn("range", F.spark_partition_id())
     captured = Window.partitionBy("range", "uuid").orderBy(*order)
-    changed = (F.row_number().over(captured) > 1) & ~F.lag("state").over(captured).eqNullSafe(F.col("state"))
     until_now = captured.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    counted = stored(rows.withColumn("changed", changed.cast("bigint"))
-                     .withColumn("changes", F.sum("changed").over(until_now)).drop("changed"))
-    at = F.struct(*order)
-    ranges = counted.groupBy("uuid", "range").agg(
-        F.max("changes").alias("within"), F.min_by("state", at).alias("first"), F.max_by("state", at).alias("last"))
+    # Only the first and the last report of each run are kept, so the rows need no second sort.
+    ends = rows.withColumns({
+        "no": F.row_number().over(captured), "opens": ~F.lag("state").over(captured).eqNullSafe(F.col("state")),
+        "closes": ~F.lead("state").over(captured).eqNullSafe(F.col("state"))}).where("opens or closes")
+    runs = stored(ends.select(
+        "range", "uuid", "state", "opens", (F.sum(F.col("opens").cast("bigint")).over(until_now) - 1).alias("changes"),
+        F.when(F.col("closes"), 1).otherwise(F.lead("no").over(captured) - F.col("no") + 1).cast("bigint").alias("reports"),
+        F.col("file_name").alias("first_file"),
+        F.when(F.col("closes"), F.col("file_name")).otherwise(F.lead("file_name").over(captured)).alias("last_file"),
+    ).where("opens").drop("opens"))
+    columns = ["uuid", "version", "reports", "first_file", "last_file", "state.*"]
+    # At most one alert goes on from a range into the next, so this list is short.
+    spread = stored(runs.groupBy("uuid").agg(F.min("range").alias("from"), F.max("range").alias("to")).where("from < to").select("uuid"))
+    whole = runs.join(spread, "uuid", "left_anti").withColumn("version", F.col("changes") + 1).select(*columns)
+    parts = runs.join(spread, "uuid", "left_semi")
+    ranges = parts.groupBy("uuid", "range").agg(
+        F.max("changes").alias("within"), F.min_by("state", "changes").alias("first"), F.max_by("state", "changes").alias("last"))
     in_turn = Window.partitionBy("uuid").orderBy("range")
     opens = (~F.lag("last").over(in_turn).eqNullSafe(F.col("first"))).cast("bigint")
     before = ranges.withColumn("opens", opens).select(
         "uuid", "range", (F.sum(F.col("opens") + F.col("within")).over(in_turn) - F.col("within")).alias("before"))
-    return (counted.join(before, ["uuid", "range"])
-            .groupBy("uuid", (F.col("before") + F.col("changes")).alias("version"), "state")
-            .agg(F.count(F.lit(1)).alias("reports"), F.min("file_name").alias("first_file"),
-                 F.max("file_name").alias("last_file"))
-            .select("uuid", "version", "reports", "first_file", "last_file", "state.*"))
+    joined = (parts.join(before, ["uuid", "range"])
+              .groupBy("uuid", (F.col("before") + F.col("changes")).alias("version"), "state")
+              .agg(F.sum("reports").alias("reports"), F.min("first_file").alias("first_file"), F.max("last_file").alias("last_file")))
+    return whole.unionByName(joined.select(*columns))
 
 
 # ---------------------------------------------------------------- codes and counts
