@@ -21,13 +21,6 @@ from wayline.streaming.captures import CAPTURE_ROW_SCHEMA
 from wayline.streaming.common import start, write_batch
 
 
-def _reduced(decoded: DataFrame) -> DataFrame:
-    """One row per alert of a batch, with the place of its last report."""
-    last = decoded.filter(F.col("uuid").isNotNull()).groupBy("uuid").agg(
-        F.max(F.struct("file_name", "line_no")).alias("last_report"))
-    return A.collapse_alerts(decoded).join(last, "uuid")
-
-
 def _merged(parts: DataFrame) -> DataFrame:
     """Combine rows of the same alert from different batches."""
     state = [c for c in parts.columns if c not in ("uuid", "reports", "files", "first_file", "last_file", "last_report", "batch")]
@@ -77,7 +70,7 @@ def start_latest_alerts(spark: SparkSession, landing_dir: str, table_dir: str, r
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        write_batch(_reduced(A.decoded_alerts(batch)), f"{table_dir}/changes", batch_id)
+        write_batch(A.collapse_alerts(A.decoded_alerts(batch), last_report=True), f"{table_dir}/changes", batch_id)
         write_batch(A.alert_rejects(batch), rejects_dir, batch_id)
         batch.unpersist()
         if (batch_id + 1) % merge_every == 0:
