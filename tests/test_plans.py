@@ -71,3 +71,8 @@ def test_bucketed_captures_stage_matching_files_without_shuffling_lines(spark, s
 def test_each_read_line_is_searched_once(spark, sf0001, query):
     text = query(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
     assert len(re.findall(r"regexp_extract_all\(|RLIKE \(\?d\)|regexp_extract\([^\n]*pubMillis", text)) == text.count("Relation [")
+
+
+def test_json_texts_are_trimmed_once(spark, sf0001):
+    for query in (captures.decode_alert_lines, snapshots.flatten_snapshots):
+        assert plan_text(query(spark, sf0001)).count("trim(") == 1

@@ -146,7 +146,7 @@ def decode_alerts(lines: DataFrame, line_col: str = "line",
     ``raw_fields`` adds raw JSON values, such as 'type', as ``raw_<key>``.
     """
     keep = tuple(c for c in keep if c in lines.columns)
-    staged = bind_json_object(lines, "_alert", strip_ws(F.col(line_col)), ALERT_JSON_SCHEMA, list(keep))
+    staged = bind_json_object(lines, "_alert", F.col(line_col), ALERT_JSON_SCHEMA, list(keep))
     alert = F.col("_alert")
     cols = _decode_from_struct(alert)
     extra = [alert[k].alias(f"raw_{k}") for k in raw_fields]

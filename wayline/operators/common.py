@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from wayline.functions.text import strip_ws
+
 
 def bind(df: DataFrame, name: str, expr: Column, keep: list[str] | None = None) -> DataFrame:
     """Add ``expr`` as the column ``name``, evaluated once per row.
@@ -28,10 +30,11 @@ def bind_json_object(df: DataFrame, name: str, text: Column, schema: T.StructTyp
     it, a second object or single quotes make it unreadable.  A value that is
     not of its field's type is NULL and leaves the other fields alone.
     """
-    trimmed = F.btrim(text, F.lit(" \t\r\n"))
+    staged = bind(df, name, strip_ws(text), keep)
+    trimmed = F.col(name)
     listed = F.when(trimmed.startswith("{") & trimmed.endswith("}"), F.concat(F.lit("["), trimmed, F.lit("]")))
     options = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-    staged = bind(df, name, F.from_json(listed, T.ArrayType(schema), options), keep)
+    staged = bind(staged, name, F.from_json(listed, T.ArrayType(schema), options), staged.columns[:-1])
     return staged.withColumn(name, F.when(F.size(name) == 1, F.get(name, 0)))
 
 
